@@ -209,3 +209,24 @@ SELECT f.*, u.first_name, u.last_name, s.title, a.artist_name,
        CAST(hour(f.start_time) AS INT) AS hour, CAST(dayofweek(f.start_time) AS INT) AS weekday
 FROM f LEFT JOIN u USING (user_id) LEFT JOIN s USING (song_id) LEFT JOIN a USING (artist_id)
 """
+
+
+def run_slice_events(events: DataFrame, run_date: dt.date) -> DataFrame:
+    """Rows of the log files named for ``run_date``, as one scheduled run loads them.
+
+    The day text filter is pushed into the Parquet scan (row groups of other
+    days are skipped); the exact file-name day test then drops look-alikes.
+    """
+    day = run_date.isoformat()
+    return events.filter(F.col("file_path").contains(day)).filter(file_date() == F.lit(run_date))
+
+
+def run_run_slice_events(spark: SparkSession, root: str, run_date: dt.date = dt.date(2026, 3, 15)) -> DataFrame:
+    prepare(spark)
+    return run_slice_events(read_named(spark, root, "log_events"), run_date)
+
+
+RUN_SLICE_EVENTS_SQL = """
+SELECT * FROM log_events
+WHERE CAST(regexp_extract(file_path, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) = DATE '2026-03-15'
+"""
