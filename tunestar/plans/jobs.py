@@ -137,7 +137,9 @@ def load_lake(spark: SparkSession, events: DataFrame, records: DataFrame, out: s
     users unpartitioned, time and the fact by (year, month)."""
     from tunestar.schemas import EVENT_COLUMNS
 
-    write_partitioned(distinct_rows(records, SONG_COLUMNS), f"{out}/songs", ["year", "artist_id"])
+    write_partitioned(
+        distinct_rows(records, SONG_COLUMNS), f"{out}/songs", ["year", "artist_id"], many_values=True
+    )
     dim_artists_distinct(records).write.mode("overwrite").parquet(f"{out}/artists")
     unique_events = distinct_rows(events, EVENT_COLUMNS)
     dim_users_distinct(unique_events).write.mode("overwrite").parquet(f"{out}/users")
@@ -348,7 +350,7 @@ SONGS_READ_SCHEMA = T.StructType([
 def songs_partitioned_round_trip(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
     """Write the songs dimension partitioned by (year, artist_id), replacing earlier output,
     and read it back with the partition columns typed (year int, artist_id string)."""
-    write_partitioned(dim_songs_first(records), path, ["year", "artist_id"], mode="overwrite")
+    write_partitioned(dim_songs_first(records), path, ["year", "artist_id"], many_values=True)
     return spark.read.schema(SONGS_READ_SCHEMA).parquet(path).select(*SONG_COLUMNS)
 
 
