@@ -28,6 +28,15 @@ def with_start_time(events: DataFrame, name: str = "start_time") -> DataFrame:
 
 
 def one_per_event(events: DataFrame, columns=None) -> DataFrame:
-    """One row per (sessionId, itemInSession); copies of an event collapse."""
-    df = events.select(*columns) if columns else events
-    return df.dropDuplicates(EVENT_KEY)
+    """One row per (sessionId, itemInSession); copies of an event collapse.
+
+    Rows sharing the event key are copies of one event (equal in every column),
+    so a plain ``distinct`` over a projection that keeps the key is the same as
+    deduplicating on the key. Grouping on all columns needs no aggregation
+    buffer, so Spark plans a hash aggregate with map-side combining instead of
+    the sort-based aggregate that ``first()`` of text columns would need.
+    """
+    if columns:
+        missing = [k for k in EVENT_KEY if k not in columns]
+        events = events.select(*columns, *missing)
+    return events.distinct()

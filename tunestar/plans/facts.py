@@ -11,7 +11,7 @@ from tunestar.functions import millis_to_second, play_hash_id, user_id_of, weekd
 from tunestar.operators.dedup import distinct_rows
 from tunestar.operators.joins import exclude_loaded, join_on_title, join_on_track, resolve_first_match
 from tunestar.plans.catalog import SONG_COLUMNS, dim_artists_first, dim_songs_first, tracks
-from tunestar.plans.events import EVENT_KEY, plays
+from tunestar.plans.events import one_per_event, plays
 from tunestar.plans.users import dim_users_latest
 from tunestar.session import prepare
 from tunestar.sources import read_named
@@ -63,7 +63,7 @@ def resolved_plays(events: DataFrame, records: DataFrame) -> DataFrame:
     Tracks are the first record per song id with the name from the first record
     per artist id, as the keyed load stores them.
     """
-    p = plays(events).dropDuplicates(EVENT_KEY)
+    p = one_per_event(plays(events))
     return resolve_first_match(p, tracks(records))
 
 

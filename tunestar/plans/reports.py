@@ -57,21 +57,31 @@ def plays_by_hour_and_level(events: DataFrame) -> DataFrame:
     )
 
 
+def _per_listener_events(events: DataFrame) -> DataFrame:
+    """One row per event with a listener id and its event hour, hash-spread on
+    (listener, hour): the deduplication and the per-(listener, hour) windows
+    then share this one shuffle, and a hot listener is split across hours."""
+    extra = [c for c in events.columns if c.startswith("_")]
+    e = events.select(user_id_of("userId").alias("user_id"), *EVENT_ORDER, *extra).filter(
+        F.col("user_id").isNotNull()
+    )
+    return e.withColumn("_hour", hour_bucket("ts")).repartition("user_id", "_hour")
+
+
 def user_level_transitions(events: DataFrame) -> DataFrame:
     """Every change of a listener's level between consecutive events, in event order."""
     e = one_per_event(
-        events.select(user_id_of("userId").alias("user_id"), "level", *EVENT_ORDER)
-        .filter(F.col("user_id").isNotNull())
+        _per_listener_events(events.withColumn("_level", F.col("level")))
     )
-    with_prev = previous_in_order(e, "user_id", hour_bucket("ts"), EVENT_ORDER, ["level"])
+    with_prev = previous_in_order(e, "user_id", F.col("_hour"), EVENT_ORDER, ["_level"])
     changed = with_prev.filter(
-        F.col("prev_level").isNotNull() & (F.col("prev_level") != F.col("level"))
+        F.col("prev__level").isNotNull() & (F.col("prev__level") != F.col("_level"))
     )
     return changed.select(
         "user_id",
         F.col("ts").alias("changed_at"),
-        F.col("prev_level").alias("from_level"),
-        F.col("level").alias("to_level"),
+        F.col("prev__level").alias("from_level"),
+        F.col("_level").alias("to_level"),
     )
 
 
@@ -151,20 +161,17 @@ def batch_users_not_in_stored(events: DataFrame, stored: DataFrame) -> DataFrame
 
 def listening_sessions_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Listening sessions per listener: runs of plays at most ``gap_ms`` apart."""
-    p = one_per_event(
-        plays(events).select(user_id_of("userId").alias("user_id"), *EVENT_ORDER)
-    ).filter(F.col("user_id").isNotNull())
+    p = one_per_event(_per_listener_events(plays(events)))
     order = EVENT_ORDER
-    with_prev = previous_in_order(p, "user_id", hour_bucket("ts"), order, ["ts"])
+    hour = F.col("_hour")
+    with_prev = previous_in_order(p, "user_id", hour, order, ["ts"])
     starts = with_prev.withColumn(
         "_start_ts",
         F.when(
             F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_ms), F.col("ts")
         ),
     )
-    tagged = running_max_in_order(
-        starts, "user_id", hour_bucket("ts"), order, "_start_ts", "_session_ts"
-    )
+    tagged = running_max_in_order(starts, "user_id", hour, order, "_start_ts", "_session_ts")
     return tagged.groupBy("user_id", "_session_ts").agg(
         F.max("ts").alias("_end"), F.count(F.lit(1)).alias("plays")
     ).select(
