@@ -25,6 +25,16 @@ def test_daily_listeners_within_five_percent(spark, root):
     assert all(abs(r.listeners - exact[r.event_date]) <= 0.05 * exact[r.event_date] for r in got)
 
 
+def test_weekly_listeners_within_five_percent(spark):
+    root = sf_dir("sf0.01")
+    exact = dict(duck(root).execute(
+        "SELECT CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE), "
+        "count(DISTINCT TRY_CAST(trim(userId) AS INT)) FROM log_events GROUP BY 1").fetchall())
+    got = approx.run_approx_weekly_listeners(spark, root).collect()
+    assert {r.week_start for r in got} == set(exact)
+    assert all(abs(r.listeners - exact[r.week_start]) <= 0.05 * exact[r.week_start] for r in got)
+
+
 def test_percentiles_rank_error(spark):
     root = sf_dir("sf0.01")
     values = sorted(v for (v,) in duck(root).execute(

@@ -13,7 +13,7 @@ from tunestar.plans.catalog import song_first_records
 from tunestar.schemas import COMPACT_SCHEMA, CSV_EVENT_COLUMNS
 from tunestar.sinks.writers import write_csv_quoted
 from tunestar.sources.archives import read_zipped_lines
-from tunestar.sources.files import read_csv_events, read_json_tree
+from tunestar.sources.files import read_csv_events, read_first_records, read_json_tree
 
 
 def _write(path, text):
@@ -35,6 +35,8 @@ def test_json_tree_reads_nested_json_only(spark, scratch):
     assert got == [("SO1", "Ünïcode", "song_data/A/B/C/TR1.json"), ("SO2", "Two", "song_data/A/B/C/TR1.json")]
     first = song_first_records(df.withColumn("record_no", F.when(F.col("song_id") == "SO1", 0).otherwise(1)))
     assert [r["song_id"] for r in first.collect()] == ["SO1"]
+    from_files = read_first_records(spark, root)
+    assert [(r["song_id"], r["file_path"]) for r in from_files.collect()] == [("SO1", "song_data/A/B/C/TR1.json")]
 
 
 def test_quoted_csv_round_trip_keeps_text(spark, scratch):

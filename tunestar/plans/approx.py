@@ -40,6 +40,17 @@ def approx_daily_listeners(events: DataFrame) -> DataFrame:
     )
 
 
+def approx_weekly_listeners(events: DataFrame) -> DataFrame:
+    """Estimated distinct listeners per week (weeks start on Monday), merged from the daily
+    sketches rather than recounted from events."""
+    daily = daily_listener_sketches(events)
+    week = F.date_trunc("week", F.col("event_date")).cast("date").alias("week_start")
+    return daily.groupBy(week).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("listeners_sketch")).cast("double").alias("listeners"),
+        F.hll_sketch_estimate(F.hll_union_agg("plays_sketch")).cast("double").alias("plays_listeners"),
+    )
+
+
 def approx_play_length_percentiles(events: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of played length from a quantile summary."""
     p = one_per_event(plays(events), ["sessionId", "itemInSession", "length"])
@@ -68,6 +79,10 @@ def run_approx_daily_listeners(spark, root):
     return approx_daily_listeners(_events(spark, root))
 
 
+def run_approx_weekly_listeners(spark, root):
+    return approx_weekly_listeners(_events(spark, root))
+
+
 def run_approx_play_length_percentiles(spark, root):
     return approx_play_length_percentiles(_events(spark, root))
 

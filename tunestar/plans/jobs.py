@@ -21,8 +21,9 @@ from tunestar.operators.ids import assign_ids
 from tunestar.operators.joins import exclude_loaded
 from tunestar.operators.loads import append_rows, insert_ignore, insert_new, rewrite, upsert
 from tunestar.operators.quality import check_constraints, check_not_empty
+from tunestar.operators.tables import create_namespace, create_tables
 from tunestar.plans.catalog import (
-    ARTIST_COLUMNS, SONG_COLUMNS, dim_artists_distinct, dim_artists_first, dim_songs_distinct,
+    SONG_COLUMNS, dim_artists_distinct, dim_artists_first, dim_songs_distinct,
     dim_songs_first,
 )
 from tunestar.plans.events import EVENT_ORDER, plays
@@ -31,9 +32,9 @@ from tunestar.plans.facts import (
 )
 from tunestar.plans.staging import events_staging
 from tunestar.plans.time_dims import distinct_seconds, time_iso_named, time_named, time_numeric
-from tunestar.plans.users import USER_COLUMNS, dim_users_distinct, dim_users_latest
+from tunestar.plans.users import dim_users_distinct, listener_rows
 from tunestar.schemas import (
-    ARTISTS_DDL, SONG_FIELDS, SONGPLAYS_DDL, SONGS_DDL, TIME_NUMERIC_DDL, USERS_DDL,
+    ARTISTS_DDL, EVENT_COLUMNS, SONG_FIELDS, SONGPLAYS_DDL, SONGS_DDL, TIME_NUMERIC_DDL, USERS_DDL,
 )
 from tunestar.session import prepare, run_dir
 from tunestar.sinks.writers import write_partitioned
@@ -46,6 +47,7 @@ RELATIONAL_FACT_DDL = (
 TIME_NAMED_DDL = (
     "start_time timestamp, hour int, day int, week int, month string, year int, weekday string"
 )
+RELATIONAL_FACT_DDL_COLUMNS = [c.split()[0] for c in RELATIONAL_FACT_DDL.split(", ")]
 FACT_GUARD = ["user_id", "session_id", "ts"]
 
 
@@ -75,8 +77,6 @@ def load_relational(spark: SparkSession, events: DataFrame, records: DataFrame,
     artists = dim_artists_first(records).withColumn("_o", F.lit(0))
     rewrite(insert_ignore(stored(spark, artists_path, ARTISTS_DDL), artists, ["artist_id"], ["_o"]), artists_path)
 
-    from tunestar.plans.users import listener_rows
-
     batch = listener_rows(events).filter(F.col("user_id").isNotNull())
     rewrite(upsert(stored(spark, users_path, USERS_DDL), batch, ["user_id"], EVENT_ORDER), users_path)
 
@@ -93,8 +93,6 @@ def load_relational(spark: SparkSession, events: DataFrame, records: DataFrame,
     return spark.read.parquet(fact_path)
 
 
-RELATIONAL_FACT_DDL_COLUMNS = [c.split()[0] for c in RELATIONAL_FACT_DDL.split(", ")]
-
 
 def load_warehouse(spark: SparkSession, events: DataFrame, records: DataFrame, out: str) -> DataFrame:
     """Stage both inputs, then insert only rows whose keys are not stored into all five tables."""
@@ -135,8 +133,6 @@ LAKE_FACT_SCHEMA = (
 def load_lake(spark: SparkSession, events: DataFrame, records: DataFrame, out: str) -> DataFrame:
     """Five Parquet tables under ``out``, each replaced: songs by (year, artist_id), artists and
     users unpartitioned, time and the fact by (year, month)."""
-    from tunestar.schemas import EVENT_COLUMNS
-
     write_partitioned(
         distinct_rows(records, SONG_COLUMNS), f"{out}/songs", ["year", "artist_id"], many_values=True
     )
@@ -192,10 +188,7 @@ def create_star_tables(spark: SparkSession, db: str, events: DataFrame, records:
     With ``reset`` the database is dropped with its tables and created again.
     Staging schemas follow the inputs' schemas; no input row is read.
     """
-    if reset:
-        spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{loc}")
+    create_namespace(spark, db, reset=reset, location=location)
     song_types = {f.name: f.dataType.simpleString() for f in records.schema.fields}
     song_ddl = ", ".join(f"{n} {song_types[n]}" for n, _ in SONG_FIELDS)
     staging_ddl = ", ".join(
@@ -206,10 +199,7 @@ def create_star_tables(spark: SparkSession, db: str, events: DataFrame, records:
         ("artists", ARTISTS_DDL), ("time", TIME_NUMERIC_DDL),
         ("staging_events", staging_ddl), ("staging_songs", song_ddl),
     ]
-    for name, ddl in tables:
-        if reset:
-            spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} ({ddl}) USING parquet")
+    create_tables(spark, db, tables, replace=reset)
     return tables
 
 
