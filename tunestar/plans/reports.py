@@ -11,7 +11,7 @@ from tunestar.operators.ordered import hour_bucket, previous_in_order, running_m
 from tunestar.plans.catalog import dim_artists_first, dim_songs_first
 from tunestar.plans.events import EVENT_KEY, EVENT_ORDER, PLAY_PAGE, one_per_event, plays
 from tunestar.plans.facts import file_date, resolved_plays
-from tunestar.session import prepare
+from tunestar.session import ensure_checkpoint_dir, prepare
 from tunestar.sources import read_named
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -206,9 +206,12 @@ def top_songs_by_plays(events: DataFrame, records: DataFrame, k: int = 10) -> Da
     window runs over all songs.
     """
     spark = events.sparkSession
+    # One row per played song, materialised once: both the rank step and the
+    # result read it, and recomputing it would repeat the catalog resolution.
+    ensure_checkpoint_dir(spark)
     counts = _per_song(events, records).groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
-    )
+    ).checkpoint(eager=True)
     levels = (
         counts.groupBy("plays").agg(F.count(F.lit(1)).alias("songs"))
         .orderBy(F.col("plays").desc()).limit(k).collect()
