@@ -19,7 +19,9 @@ from tunestar.functions import millis_to_second, play_hash_id
 from tunestar.operators.dedup import distinct_rows
 from tunestar.operators.ids import assign_ids
 from tunestar.operators.joins import exclude_loaded
-from tunestar.operators.loads import append_rows, insert_ignore, insert_new, rewrite, upsert
+from tunestar.operators.loads import (
+    append_rows, insert_ignore, insert_new, read_or_empty, rewrite, upsert,
+)
 from tunestar.operators.quality import check_constraints, check_not_empty
 from tunestar.operators.tables import create_namespace, create_tables
 from tunestar.plans.catalog import (
@@ -53,12 +55,7 @@ FACT_GUARD = ["user_id", "session_id", "ts"]
 
 def stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The table at ``path``, or an empty table of that schema when nothing is stored yet."""
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except Exception as err:  # a missing path is an empty table
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], ddl)
-        raise
+    return read_or_empty(spark, path, ddl)
 
 
 def _next_id(table: DataFrame, column: str, first: int) -> int:
