@@ -103,3 +103,21 @@ def test_identity_clusters_match_union_find(spark):
 def test_name_normalisation():
     assert normalise_name_text("  Café   DEL\tMar ") == "café del mar"
     assert normalise_name_text(None) is None
+
+
+@pytest.mark.parametrize("root", [sf_dir("sf0.01"), os.path.join(data_dir(), "odd")])
+def test_top_songs_bounds_on_log(spark, root):
+    exact = duck(root).execute(
+        "WITH p AS (SELECT * FROM log_events WHERE page = 'NextSong' "
+        "QUALIFY row_number() OVER (PARTITION BY sessionId, itemInSession) = 1) "
+        "SELECT song, artist, count(*), (SELECT count(*) FROM p) FROM p GROUP BY song, artist"
+    ).fetchall()
+    got = {(r.song, r.artist): r.plays for r in approx.run_approx_top_songs(spark, root).collect()}
+    for song, artist, count, n in exact:
+        key = (song, artist)
+        if count >= 0.01 * n:
+            assert key in got
+        if count < 0.005 * n:
+            assert key not in got
+        if key in got:
+            assert abs(got[key] - count) <= 0.005 * n
