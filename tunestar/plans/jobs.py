@@ -20,7 +20,7 @@ from tunestar.operators.dedup import distinct_rows
 from tunestar.operators.ids import assign_ids
 from tunestar.operators.joins import exclude_loaded
 from tunestar.operators.loads import (
-    append_rows, insert_ignore, insert_new, read_or_empty, rewrite, upsert,
+    append_rows, insert_ignore, insert_new, load_with_policy, read_or_empty, upsert,
 )
 from tunestar.operators.quality import check_constraints, check_not_empty
 from tunestar.operators.tables import create_namespace, create_tables
@@ -70,15 +70,19 @@ def load_relational(spark: SparkSession, events: DataFrame, records: DataFrame,
     users_path, time_path, fact_path = f"{out}/users", f"{out}/time", f"{out}/songplays"
 
     songs = dim_songs_first(records).withColumn("_o", F.lit(0))
-    rewrite(insert_ignore(stored(spark, songs_path, SONGS_DDL), songs, ["song_id"], ["_o"]), songs_path)
+    load_with_policy(spark, songs_path, SONGS_DDL,
+                     lambda held: insert_ignore(held, songs, ["song_id"], ["_o"]))
     artists = dim_artists_first(records).withColumn("_o", F.lit(0))
-    rewrite(insert_ignore(stored(spark, artists_path, ARTISTS_DDL), artists, ["artist_id"], ["_o"]), artists_path)
+    load_with_policy(spark, artists_path, ARTISTS_DDL,
+                     lambda held: insert_ignore(held, artists, ["artist_id"], ["_o"]))
 
     batch = listener_rows(events).filter(F.col("user_id").isNotNull())
-    rewrite(upsert(stored(spark, users_path, USERS_DDL), batch, ["user_id"], EVENT_ORDER), users_path)
+    load_with_policy(spark, users_path, USERS_DDL,
+                     lambda held: upsert(held, batch, ["user_id"], EVENT_ORDER))
 
     times = time_named(distinct_seconds(plays(events)))
-    rewrite(insert_new(stored(spark, time_path, TIME_NAMED_DDL), times, ["start_time"]), time_path)
+    load_with_policy(spark, time_path, TIME_NAMED_DDL,
+                     lambda held: insert_new(held, times, ["start_time"]))
 
     loaded = stored(spark, fact_path, RELATIONAL_FACT_DDL)
     rows = exclude_loaded(relational_fact_rows(events, records), loaded, FACT_GUARD)
@@ -116,8 +120,10 @@ def load_warehouse(spark: SparkSession, events: DataFrame, records: DataFrame, o
         ("time", TIME_NUMERIC_DDL, time_numeric(distinct_seconds(staged_events)), ["start_time"]),
     ]
     for name, ddl, batch, key in targets:
-        path = f"{out}/{name}"
-        rewrite(insert_new(stored(spark, path, ddl), batch, key), path)
+        load_with_policy(
+            spark, f"{out}/{name}", ddl,
+            lambda held, batch=batch, key=key: insert_new(held, batch, key),
+        )
     return spark.read.parquet(fact_path)
 
 
