@@ -19,12 +19,15 @@ LINES_SCHEMA = T.StructType([
 _CHUNK = 50_000
 
 
-def _member_lines(data: bytes) -> list[str]:
-    text = data.decode("utf-8")
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return [line[:-1] if line.endswith("\r") else line for line in lines]
+def _member_lines(member) -> Iterator[str]:
+    """Lines of a member stream without their line ends (``\n`` or ``\r\n``)."""
+    for raw in member:
+        line = raw.decode("utf-8")
+        if line.endswith("\n"):
+            line = line[:-1]
+            if line.endswith("\r"):
+                line = line[:-1]
+        yield line
 
 
 def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -36,11 +39,12 @@ def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
-                    for line in _member_lines(zf.read(info)):
-                        rows.append((archive, info.filename, line))
-                        if len(rows) >= _CHUNK:
-                            yield pd.DataFrame(rows, columns=["archive", "member", "value"])
-                            rows = []
+                    with zf.open(info) as member:
+                        for line in _member_lines(member):
+                            rows.append((archive, info.filename, line))
+                            if len(rows) >= _CHUNK:
+                                yield pd.DataFrame(rows, columns=["archive", "member", "value"])
+                                rows = []
             if rows:
                 yield pd.DataFrame(rows, columns=["archive", "member", "value"])
 
@@ -49,8 +53,8 @@ def read_zipped_lines(spark: SparkSession, root: str, pattern: str = "*.zip") ->
     """One row per text line of every member of every archive below ``root``.
 
     Archives are whole-file records (zip cannot be split), so parallelism is
-    across archives: each task unpacks its archives inside the Python worker
-    and streams the lines out in bounded chunks.
+    across archives: each task unpacks its archives inside the Python worker,
+    reading members as streams and emitting lines in bounded chunks.
     """
     files = (
         spark.read.format("binaryFile")
