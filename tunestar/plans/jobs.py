@@ -94,7 +94,6 @@ def load_relational(spark: SparkSession, events: DataFrame, records: DataFrame,
     return spark.read.parquet(fact_path)
 
 
-
 def load_warehouse(spark: SparkSession, events: DataFrame, records: DataFrame, out: str) -> DataFrame:
     """Stage both inputs, then insert only rows whose keys are not stored into all five tables."""
     events.write.mode("overwrite").parquet(f"{out}/staging_events")
