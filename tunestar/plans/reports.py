@@ -197,6 +197,15 @@ def artist_play_counts(events: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def daily_song_plays(events: DataFrame, records: DataFrame) -> DataFrame:
+    """Resolved plays and distinct listeners per catalog song and UTC day, the input of
+    popularity trends; partial aggregation keeps a hit song's day from landing whole in one task."""
+    r = _per_song(events, records)
+    return r.groupBy(_event_date().alias("event_date"), "song_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
+    )
+
+
 def top_songs_by_plays(events: DataFrame, records: DataFrame, k: int = 10) -> DataFrame:
     """The most played catalog songs with competition ranks; ties at rank k are all kept.
 
@@ -280,6 +289,10 @@ def run_artist_play_counts(spark, root):
     return artist_play_counts(_events(spark, root), read_named(spark, root, "song_records"))
 
 
+def run_daily_song_plays(spark, root):
+    return daily_song_plays(_events(spark, root), read_named(spark, root, "song_records"))
+
+
 def run_top_songs_by_plays(spark, root):
     return top_songs_by_plays(_events(spark, root), read_named(spark, root, "song_records"))
 
@@ -388,6 +401,13 @@ SELECT artist_id, count(*) AS plays, count(DISTINCT user_id) AS listeners,
 FROM r WHERE artist_id IS NOT NULL AND song_id IS NOT NULL GROUP BY artist_id
 """
 
+DAILY_SONG_PLAYS_SQL = f"""
+WITH {_RESOLVED}
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS event_date, song_id, count(*) AS plays,
+       count(DISTINCT user_id) AS listeners
+FROM r WHERE song_id IS NOT NULL GROUP BY ALL
+"""
+
 TOP_SONGS_BY_PLAYS_SQL = f"""
 WITH {_RESOLVED},
 c AS (SELECT song_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
