@@ -91,3 +91,19 @@ def test_lake_rerun_replaces(spark, inputs, scratch):
     assert _rows(jobs.load_lake(spark, events, records, out)) == first
     time_table = spark.read.parquet(out + "/time")
     assert dict(time_table.dtypes)["year"] == "int"
+
+
+def test_dimension_reload_replace_is_idempotent_and_append_keeps_rows(spark, inputs, scratch):
+    from tunestar.plans.user_loads import reload_users
+
+    events, _ = inputs
+    root = os.path.join(data_dir(), "odd")
+    path = os.path.join(scratch, "users")
+    stored_users = read_named(spark, root, "stored_users").select(
+        F.col("user_id").cast("int"), "first_name", "last_name", "gender", "level"
+    )
+    stored_users.write.parquet(path)
+    once = _rows(reload_users(spark, events, path))
+    assert _rows(reload_users(spark, events, path)) == once
+    appended = reload_users(spark, events, path, append=True).count()
+    assert appended == 2 * len(once)
