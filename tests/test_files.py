@@ -77,3 +77,17 @@ def test_zip_archives_yield_every_line(spark, scratch):
     got = sorted(tuple(r) for r in read_zipped_lines(spark, root).collect())
     want = sorted(("2026-03.zip", m, v) for m, lines in members.items() for v in lines)
     assert got == want
+
+
+def test_run_slice_lists_only_that_day(spark, scratch):
+    from tunestar.sources.files import read_run_slice
+
+    root = os.path.join(scratch, "logs")
+    for day, sid in ((14, 1), (15, 2), (15, 3), (16, 4)):
+        _write(os.path.join(root, f"log_data/2026/03/2026-03-{day:02d}-events-c00{sid}.json"),
+               json.dumps({"sessionId": sid, "page": "NextSong", "ts": 1}) + "\n")
+    df = read_run_slice(spark, root, "log_data/{year}/{month:02d}/{year}-{month:02d}-{day:02d}-events-*.json",
+                        year=2026, month=3, day=15)
+    got = sorted((r["sessionId"], r["file_path"]) for r in df.collect())
+    assert got == [(2, "log_data/2026/03/2026-03-15-events-c002.json"),
+                   (3, "log_data/2026/03/2026-03-15-events-c003.json")]
