@@ -230,8 +230,8 @@ def refresh_hourly(spark: SparkSession, events: DataFrame, records: DataFrame, d
 
     stored_fact = spark.table(f"{db}.songplays")
     for name, df in refresh_dimensions(staged_events, staged_songs, stored_fact).items():
-        # Materialise before replacing: the time rows are read from the stored fact.
-        df.checkpoint(eager=True).write.insertInto(f"{db}.{name}", overwrite=True)
+        # The dimensions read staging, not themselves; replacing them in place is safe.
+        df.write.insertInto(f"{db}.{name}", overwrite=True)
     check_not_empty(spark, [(t, spark.table(f"{db}.{t}")) for t in STAR_ORDER])
     return spark.table(f"{db}.songplays")
 
