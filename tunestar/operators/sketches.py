@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunestar.session import ship_package
+
 _TOTAL = "_total"
 
 
@@ -57,6 +59,7 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], support: float, error:
     the exact count. Nulls form their own group. Only two scalars reach the
     driver: N and the (k+1)-th largest merged counter.
     """
+    ship_package(df.sparkSession)
     k = max(1, math.ceil(1.0 / error) - 1)
     key_fields = [df.schema[c] for c in columns]
     schema = T.StructType(

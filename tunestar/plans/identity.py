@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunestar.operators.graph import connected_components
-from tunestar.session import prepare
+from tunestar.session import prepare, ship_package
 from tunestar.sources import read_named
 
 _BLANKS = re.compile(r"\s+")
@@ -32,6 +32,7 @@ def normalise_name(names: pd.Series) -> pd.Series:
 
 def artist_identity_clusters(records: DataFrame) -> DataFrame:
     """One row per artist id: its cluster (smallest id), cluster size and distinct names."""
+    ship_package(records.sparkSession)
     nodes = records.select(F.col("artist_id").alias("node")).filter(F.col("node").isNotNull()).distinct()
     names = records.select("artist_id", "artist_name").filter(F.col("artist_name").isNotNull()).distinct()
     links = (

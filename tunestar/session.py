@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -51,7 +53,38 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/tunestar/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable in executor Python workers, as ``--py-files`` would.
+
+    Python that runs inside tasks (pandas UDFs, ``mapInPandas``) is pickled by
+    reference, so workers must import its module. The package's ``.py`` files
+    are zipped once per application on the driver and distributed by Spark.
+    """
+    if package_dir is None:
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+    package_dir = os.path.abspath(package_dir)
+    sc = spark.sparkContext
+    key = (sc.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tunestar-pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def prepare(spark: SparkSession) -> None:
     """Settings every entry point relies on."""
     use_utc(spark)
     ensure_checkpoint_dir(spark)
+    ship_package(spark)

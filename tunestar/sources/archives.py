@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tunestar.session import ship_package
+
 LINES_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
     T.StructField("member", T.StringType()),
@@ -56,6 +58,7 @@ def read_zipped_lines(spark: SparkSession, root: str, pattern: str = "*.zip") ->
     across archives: each task unpacks its archives inside the Python worker,
     reading members as streams and emitting lines in bounded chunks.
     """
+    ship_package(spark)
     files = (
         spark.read.format("binaryFile")
         .options(pathGlobFilter=pattern, recursiveFileLookup="true")
