@@ -405,3 +405,72 @@ SELECT song_id, title, artist_id, year, duration FROM song_records
 WHERE song_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY file_path, record_no) = 1
 """
+
+STAR_WAREHOUSE_FACT_ROWS_SQL = f"""
+SELECT DISTINCT {_START} AS start_time, {_USER} AS user_id, e.level, s.song_id, s.artist_id,
+       e.sessionId AS session_id, e.location, e.userAgent AS user_agent, e.ts
+FROM log_events e JOIN song_records s ON s.title = e.song
+WHERE e.page = 'NextSong'
+"""
+
+_TEXT_EVENT = ["artist", "level", "location", "song", "userAgent"]
+
+
+def _staged(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL OR NOT regexp_matches({col}, '\\S') THEN NULL "
+            f"WHEN octet_length(encode({col})) <= 256 THEN {col} ELSE utf8_prefix({col}) END")
+
+
+# DuckDB has no byte-prefix function; utf8_prefix is registered by the test as a Python function.
+STAR_HOURLY_REFRESH_SQL = f"""
+WITH e AS (
+  SELECT {', '.join(f'{_staged(c)} AS {c}' for c in _TEXT_EVENT)}, page, sessionId, ts,
+         CAST(length AS DECIMAL(18,0)) AS length,
+         CASE WHEN regexp_matches(userId, '\\S') THEN TRY_CAST(trim(userId) AS INT) END AS user_id
+  FROM log_events WHERE page = 'NextSong')
+SELECT md5(CAST(e.sessionId AS VARCHAR) || strftime({_START}, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       {_START} AS start_time, e.user_id, e.level, s.song_id, s.artist_id,
+       e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+FROM e LEFT JOIN song_records s
+  ON s.title = e.song AND s.artist_name = e.artist AND CAST(s.duration AS DECIMAL(18,0)) = e.length
+"""
+
+_FACT = f"""
+SELECT md5(CAST(e.sessionId AS VARCHAR) || strftime({_START}, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       {_START} AS start_time, {_USER} AS user_id, s.song_id, s.artist_id
+FROM log_events e
+LEFT JOIN song_records s
+  ON s.title = e.song AND s.artist_name = e.artist AND round(s.duration, 0) = round(e.length, 0)
+WHERE e.page = 'NextSong'
+"""
+
+STAR_CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH f AS ({_FACT}),
+u AS (SELECT DISTINCT {_USER} AS user_id, firstName, lastName, gender, level FROM log_events
+      WHERE page = 'NextSong' AND {_USER} IS NOT NULL),
+s AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records WHERE song_id IS NOT NULL),
+a AS (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_records),
+t AS (SELECT DISTINCT {_START} AS start_time FROM log_events WHERE page = 'NextSong'),
+dup AS (
+  SELECT 'songplays' AS tn, 'songplay_id' AS cn, count(*) AS n FROM f GROUP BY songplay_id
+  UNION ALL SELECT 'users', 'user_id', count(*) FROM u GROUP BY user_id
+  UNION ALL SELECT 'songs', 'song_id', count(*) FROM s GROUP BY song_id
+  UNION ALL SELECT 'artists', 'artist_id', count(*) FROM a WHERE artist_id IS NOT NULL GROUP BY artist_id
+  UNION ALL SELECT 'time', 'start_time', count(*) FROM t GROUP BY start_time)
+SELECT 'songplays' AS table_name, 'songplay_id' AS column_name, 'not_null' AS "check",
+       count(*) FILTER (WHERE songplay_id IS NULL) AS violations FROM f
+UNION ALL SELECT 'songplays', 'start_time', 'not_null', count(*) FILTER (WHERE start_time IS NULL) FROM f
+UNION ALL SELECT 'songplays', 'user_id', 'not_null', count(*) FILTER (WHERE user_id IS NULL) FROM f
+UNION ALL SELECT tn, cn, 'unique', coalesce(sum(n) FILTER (WHERE n > 1), 0)
+  FROM (SELECT 'songplays' AS tn, 'songplay_id' AS cn UNION ALL SELECT 'users', 'user_id'
+        UNION ALL SELECT 'songs', 'song_id' UNION ALL SELECT 'artists', 'artist_id'
+        UNION ALL SELECT 'time', 'start_time') k LEFT JOIN dup USING (tn, cn) GROUP BY tn, cn
+UNION ALL SELECT 'songplays', 'user_id', 'references',
+  count(*) FILTER (WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM u)) FROM f
+UNION ALL SELECT 'songplays', 'song_id', 'references',
+  count(*) FILTER (WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM s)) FROM f
+UNION ALL SELECT 'songplays', 'artist_id', 'references',
+  count(*) FILTER (WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM a WHERE artist_id IS NOT NULL)) FROM f
+UNION ALL SELECT 'songplays', 'start_time', 'references',
+  count(*) FILTER (WHERE start_time IS NOT NULL AND start_time NOT IN (SELECT start_time FROM t)) FROM f
+"""
