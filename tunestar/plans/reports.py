@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions import millis_to_timestamp, user_id_of
@@ -206,6 +206,31 @@ def daily_song_plays(events: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def song_play_streaks(events: DataFrame, records: DataFrame) -> DataFrame:
+    """Per catalog song, its longest run of consecutive UTC days with a resolved play.
+
+    Runs are found on the distinct (song, day) pairs: days minus their rank
+    within the song is constant along a run. The window holds one row per day
+    a song was played, so even the most played song sorts only its active days.
+    """
+    days = _per_song(events, records).select("song_id", _event_date().alias("day")).distinct()
+    ranked = days.withColumn(
+        "_run", F.date_sub("day", F.row_number().over(Window.partitionBy("song_id").orderBy("day")))
+    )
+    runs = ranked.groupBy("song_id", "_run").agg(
+        F.count(F.lit(1)).alias("streak_days"), F.min("day").alias("streak_start"),
+        F.max("day").alias("streak_end"),
+    )
+    best = runs.groupBy("song_id").agg(
+        F.max_by(F.struct("streak_days", "streak_start", "streak_end"),
+                 F.struct("streak_days", F.negative(F.unix_date("streak_start")))).alias("_best"),
+        F.sum("streak_days").alias("active_days"),
+    )
+    return best.select(
+        "song_id", "_best.streak_days", "_best.streak_start", "_best.streak_end", "active_days"
+    )
+
+
 def top_songs_by_plays(events: DataFrame, records: DataFrame, k: int = 10) -> DataFrame:
     """The most played catalog songs with competition ranks; ties at rank k are all kept.
 
@@ -293,6 +318,10 @@ def run_daily_song_plays(spark, root):
     return daily_song_plays(_events(spark, root), read_named(spark, root, "song_records"))
 
 
+def run_song_play_streaks(spark, root):
+    return song_play_streaks(_events(spark, root), read_named(spark, root, "song_records"))
+
+
 def run_top_songs_by_plays(spark, root):
     return top_songs_by_plays(_events(spark, root), read_named(spark, root, "song_records"))
 
@@ -408,6 +437,17 @@ SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS event_date, song_id, count(*)
 FROM r WHERE song_id IS NOT NULL GROUP BY ALL
 """
 
+SONG_PLAY_STREAKS_SQL = f"""
+WITH {_RESOLVED},
+d AS (SELECT DISTINCT song_id, CAST(make_timestamp(ts * 1000) AS DATE) AS day FROM r WHERE song_id IS NOT NULL),
+g AS (SELECT song_id, day, day - CAST(row_number() OVER (PARTITION BY song_id ORDER BY day) AS INT) AS run FROM d),
+runs AS (SELECT song_id, run, count(*) AS streak_days, min(day) AS streak_start, max(day) AS streak_end
+         FROM g GROUP BY song_id, run)
+SELECT song_id, streak_days, streak_start, streak_end, sum(streak_days) OVER (PARTITION BY song_id) AS active_days
+FROM runs
+QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY streak_days DESC, streak_start) = 1
+"""
+
 TOP_SONGS_BY_PLAYS_SQL = f"""
 WITH {_RESOLVED},
 c AS (SELECT song_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
