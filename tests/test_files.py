@@ -91,3 +91,21 @@ def test_run_slice_lists_only_that_day(spark, scratch):
     got = sorted((r["sessionId"], r["file_path"]) for r in df.collect())
     assert got == [(2, "log_data/2026/03/2026-03-15-events-c002.json"),
                    (3, "log_data/2026/03/2026-03-15-events-c003.json")]
+
+
+def test_plain_parquet_write_refuses_existing_path(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tunestar.sinks.writers import write_parquet
+    from tunestar.sources.files import read_json_glob
+
+    root = os.path.join(scratch, "glob")
+    _write(os.path.join(root, "a.json"), json.dumps({"x": 1, "y": "a"}) + "\n")
+    _write(os.path.join(root, "b.json"), json.dumps({"x": 2}) + "\n")
+    df = read_json_glob(spark, os.path.join(root, "*.json"))
+    assert sorted(df.columns) == ["x", "y"] and df.count() == 2
+    out = os.path.join(scratch, "out")
+    write_parquet(df, out)
+    with pytest.raises(AnalysisException):
+        write_parquet(df, out)
