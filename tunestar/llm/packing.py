@@ -17,9 +17,9 @@ from tunestar.session import prepare
 from tunestar.sources.tables import read_named
 
 SEQUENCE_TOKENS = 4096
-#: What a cut costs, in tokens of padding: none between documents, little between sentences.
+#: What a cut costs, in tokens of padding: nothing between documents, little between sentences, more within one.
 SENTENCE_CUT = 4
-FORCED_CUT = 64
+FORCED_CUT = 16
 #: Tokens planned together; what does not fill the last sequence moves on to the next plan.
 PLAN_TOKENS = 1 << 19
 
@@ -71,17 +71,16 @@ def sentence_ends(vocabulary_json: str) -> np.ndarray:
 
 
 def _boundaries(ids: np.ndarray, doc_ends: np.ndarray, ends: np.ndarray, length: int) -> tuple[list[int], list[int]]:
-    """Where the ids may be cut, and at what penalty; longer sentences may be cut at every ``length`` / 8 ids."""
+    """Where the ids may be cut, and at what penalty. Sentences of over ``length`` / 32 ids may be cut inside."""
     known = np.minimum(ids, len(ends) - 1)
     kind = np.zeros(len(ids) + 1, dtype=np.int64) - 1
     kind[1:][ends[known]] = SENTENCE_CUT
     kind[doc_ends] = 0
     kind[0] = 0
     at = np.flatnonzero(kind >= 0)
-    step = max(1, length // 8)
-    for a, b in zip(at[:-1], at[1:], strict=True) if (np.diff(at) > length).any() else ():
-        if b - a > length:
-            kind[a + step : b : step] = FORCED_CUT
+    step = max(1, length // 64)
+    for i in np.flatnonzero(np.diff(at) > 2 * step):
+        kind[at[i] + step : at[i + 1] : step] = FORCED_CUT
     at = np.flatnonzero(kind >= 0)
     return at.tolist(), kind[at].tolist()
 
