@@ -1,39 +1,46 @@
-"""Connected components of a bipartite id-to-token graph by iterative min-label propagation."""
+"""Connected components by repeated contraction."""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node id of its component.
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Label every node with the smallest node id of its component: node, label.
 
     ``nodes`` has one column ``node``; ``links`` has ``node`` and ``token``:
-    two nodes are connected when they share a token. Each round sends every
-    node's label to its tokens (min per token) and back (min per node); all
-    steps are joins and partially aggregated group-bys, so a token shared by a
-    huge number of nodes is combined map-side. Labels are checkpointed each
-    round to keep the plan short. Stops when a round changes no label.
+    two nodes are connected when they share a token. Each round gives the nodes random
+    ranks, points every node to the lowest-ranked of itself and its neighbours, and merges nodes that
+    reach the same target in two steps. That takes away a fixed share of the nodes on
+    average, whatever the graph looks like, and ends when no edge is left.
+    Minima are combined before they are shuffled, and checkpointed before they are joined, which lets
+    Spark split the rows of a token or node that has very many.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    links = links.select("node", "token").distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        token_labels = links.join(labels, "node").groupBy("token").agg(F.min("label").alias("tl"))
-        offered = links.join(token_labels, "token").groupBy("node").agg(F.min("tl").alias("offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.col("offer") < F.col("label")).alias("_changed"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    labels = nodes.select("node", F.col("node").alias("label")).distinct()
+    links = links.select("node", "token").filter(F.col("node").isNotNull() & F.col("token").isNotNull())
+    centres = links.groupBy("token").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
+    centres = centres.filter(F.col("centre") != F.col("last")).drop("last").checkpoint()
+    edges = links.join(centres, "token").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    for turn in count():
+        edges = edges.filter(F.col("a") != F.col("b")).distinct().checkpoint()
+        if edges.isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        ranked = F.least(*(F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("rank"), F.col(c).alias("node")) for c in ("a", "b")))
+        nearest = both.groupBy("a").agg(F.min(ranked).alias("to")).select("a", "to.node").withColumnRenamed("node", "to").checkpoint()
+        target = nearest.join(nearest.select(F.col("a").alias("to"), F.col("to").alias("end")), "to").select("a", F.col("end").alias("to")).checkpoint()
+        labels = (
+            labels.join(target.withColumnRenamed("a", "label"), "label", "left")
+            .select("node", F.coalesce("to", "label").alias("label")).checkpoint()
+        )
+        ends = [target.select(F.col("a").alias(side), F.col("to").alias(f"new_{side}")) for side in ("a", "b")]
+        edges = edges.join(ends[0], "a").join(ends[1], "b").select(
+            F.greatest("new_a", "new_b").alias("a"), F.least("new_a", "new_b").alias("b"))
+    smallest = labels.groupBy("label").agg(F.min("node").alias("smallest")).checkpoint()
+    return labels.join(smallest, "label").select("node", F.col("smallest").alias("label"))
