@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -51,6 +52,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+@cache
 def fewest_matches(similarity: float = SIMILARITY, tolerance: float = TOLERANCE) -> list[int]:
     """For n compared values, the fewest matches at which a link is still likely enough.
 
@@ -122,8 +124,8 @@ def _profiles(docs: DataFrame) -> DataFrame:
 def _compare(tiles: DataFrame, similarity: float) -> DataFrame:
     """Links within tiles: per document and tile the number of linked documents and the first one reached by links.
 
-    ``tiles`` has component, tile, side, doc_id, copies and text; rows of side 0 are compared with each other if
-    there is no side 1, and with those of side 1 otherwise.
+    ``tiles`` has component, blocks, tile, side, doc_id, copies and text; rows of side 0 are compared with each other if
+    there is no side 1, and with those of side 1 otherwise. ``whole`` tells that the tile was all of its component.
     """
 
     def links(rows: list[dict]) -> Iterator[dict]:
@@ -149,10 +151,10 @@ def _compare(tiles: DataFrame, similarity: float) -> DataFrame:
             if (before == reached).all():
                 break
         for i in np.flatnonzero(n_links):
-            yield {"doc_id": rows[i]["doc_id"], "reached": rows[reached[i]]["doc_id"], "n_links": int(n_links[i])}
+            yield {"doc_id": rows[i]["doc_id"], "reached": rows[reached[i]]["doc_id"], "n_links": int(n_links[i]), "whole": rows[i]["blocks"] == 1}
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("reached", pa.int64()), ("n_links", pa.int64())])
+        schema = pa.schema([("doc_id", pa.int64()), ("reached", pa.int64()), ("n_links", pa.int64()), ("whole", pa.bool_())])
         rows = (row for batch in batches for row in batch.to_pylist())
         found: list[dict] = []
         for _, own in groupby(rows, key=lambda r: (r["component"], r["tile"])):
@@ -163,7 +165,7 @@ def _compare(tiles: DataFrame, similarity: float) -> DataFrame:
         yield pa.RecordBatch.from_pylist(found, schema=schema)
 
     dealt = tiles.repartition("component", "tile").sortWithinPartitions("component", "tile")
-    return dealt.mapInArrow(compute, "doc_id long, reached long, n_links long")
+    return dealt.mapInArrow(compute, "doc_id long, reached long, n_links long, whole boolean")
 
 
 def find_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -199,15 +201,16 @@ def find_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     placed = (
         members.join(sizes, "label").withColumn("block", block)
         .join(texts.select(F.col("text_id").alias("node"), "copies"), "node")
-        .select(F.col("node").alias("doc_id"), F.col("label").alias("component"), "copies", tiles.alias("tiles"))
+        .select(F.col("node").alias("doc_id"), F.col("label").alias("component"), "blocks", "copies", tiles.alias("tiles"))
     )
     compared = _compare(
-        docs.dropDuplicates(["doc_id"]).join(placed, "doc_id").select("component", "doc_id", "copies", "text", F.inline("tiles")), similarity)
+        docs.dropDuplicates(["doc_id"]).join(placed, "doc_id").select("component", "blocks", "doc_id", "copies", "text", F.inline("tiles")), similarity)
     compared = compared.checkpoint()
-    classes = connected_components(
-        compared.select(F.col("doc_id").alias("node")),
-        compared.select(F.col("doc_id").alias("node"), F.col("reached").alias("token"))
-        .unionByName(compared.select(F.col("reached").alias("node"), F.col("reached").alias("token"))))
+    # Links within one tile are followed already; those of groups with several tiles are joined up here.
+    parts = compared.filter(~F.col("whole"))
+    ends = [parts.select(F.col(end).alias("node"), F.col("reached").alias("token")) for end in ("doc_id", "reached")]
+    classes = connected_components(parts.select(F.col("doc_id").alias("node")), ends[0].unionByName(ends[1])).unionByName(
+        compared.filter("whole").select(F.col("doc_id").alias("node"), F.col("reached").alias("label")))
     counts = compared.groupBy("doc_id").agg(F.sum("n_links").alias("others"))
     known = (
         texts.join(classes.select(F.col("node").alias("text_id"), "label"), "text_id", "left")
