@@ -35,6 +35,31 @@ def test_relational_rerun_adds_nothing(spark, inputs, scratch):
     assert spark.read.parquet(out + "/users").groupBy("user_id").count().filter("count > 1").count() == 0
 
 
+def test_relational_load_in_steps_equals_one_load(spark, inputs, scratch):
+    events, records = inputs
+    whole = jobs.load_relational(spark, events, records, os.path.join(scratch, "whole"))
+    out = os.path.join(scratch, "steps")
+    jobs.load_relational(spark, events.limit(0), records, out)
+    half = F.col("itemInSession") % 2 == 0  # plays of one session and millisecond may arrive apart
+    jobs.load_relational(spark, events.filter(half), records.limit(0), out)
+    steps = jobs.load_relational(spark, events.filter(~half), records.limit(0), out)
+    assert _rows(steps.drop("songplay_id")) == _rows(whole.drop("songplay_id"))
+    assert steps.filter("song_id IS NOT NULL").count() > 0
+
+
+def test_hourly_refresh_accumulates_slices(spark, inputs, scratch):
+    events, records = inputs
+    db, at = "star_" + uuid.uuid4().hex[:8], os.path.join(scratch, "slices")
+    early = F.col("file_path") < "log_data/2026/04"
+    jobs.refresh_hourly(spark, events.filter(early), records, db, at)
+    count = jobs.refresh_hourly(spark, events.filter(~early), records, db, at).count()
+    fact, users = spark.table(f"{db}.songplays"), spark.table(f"{db}.users")
+    assert fact.filter("user_id IS NOT NULL").join(users, "user_id", "left_anti").count() == 0
+    staged = spark.table(f"{db}.staging_events").count()
+    assert jobs.refresh_hourly(spark, events.filter(~early), records, db, at).count() == count
+    assert spark.table(f"{db}.staging_events").count() == staged
+
+
 def test_warehouse_rerun_adds_nothing(spark, inputs, scratch):
     events, records = inputs
     out = os.path.join(scratch, "wh")

@@ -72,4 +72,4 @@ def test_inferred_schema_lists_every_key(spark):
         if isinstance(obj, dict):
             keys.update(obj)
     reported = {r["key"] for r in staging.run_log_schema_inference(spark, root).collect()}
-    assert keys <= reported
+    assert keys == reported

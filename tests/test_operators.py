@@ -137,6 +137,8 @@ def test_not_empty_gate_names_first_empty(spark):
     assert check_not_empty(spark, [("x", full)]).first()["passed"] is True
     with pytest.raises(EmptyTableError, match="table y"):
         check_not_empty(spark, [("x", full), ("y", empty), ("z", empty)])
+    with pytest.raises(EmptyTableError, match=r"x \d+, y 0, z 0"):
+        check_not_empty(spark, [("x", full), ("y", empty), ("z", empty)])
 
 
 def test_constraint_counts(spark):
@@ -152,3 +154,11 @@ def test_constraint_counts(spark):
     }
     assert got == {("f", "id", "not_null"): 1, ("f", "id", "unique"): 2,
                    ("d", "ref", "unique"): 2, ("f", "ref", "references"): 1}
+
+
+def test_components_of_a_long_chain(spark):
+    from tunestar.operators.graph import connected_components
+
+    nodes = spark.range(300).select(F.col("id").alias("node"))
+    links = nodes.select("node", F.explode(F.array("node", F.col("node") + 1)).alias("token"))
+    assert [tuple(r) for r in connected_components(nodes, links).groupBy("label").count().collect()] == [(0, 300)]

@@ -78,7 +78,8 @@ def resolve_first_match(plays: DataFrame, tracks: DataFrame) -> DataFrame:
         ["song_id"],
     )
     best = best.select(
-        F.col("title").alias("_title"),
+        # Joined under a derived key, the aggregate is shuffled anew, which lets Spark split a hit song's plays.
+        F.concat("title", F.lit("")).alias("_title"),
         F.col("name").alias("_name"),
         F.col("duration").alias("_duration"),
         "song_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 class EmptyTableError(ValueError):
-    """Raised by the non-empty gate, naming the first empty table."""
+    """Raised by the non-empty gate, naming the first empty table and every table's row count."""
 
 
 def row_counts(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
@@ -35,7 +35,8 @@ def check_not_empty(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]]
     )
     for r in counts:
         if r["row_count"] < 1:
-            raise EmptyTableError(f"data quality check failed: table {r['table_name']} has no rows")
+            every = ", ".join(f"{c['table_name']} {c['row_count']}" for c in counts)
+            raise EmptyTableError(f"data quality check failed: table {r['table_name']} has no rows (rows: {every})")
     return report
 
 

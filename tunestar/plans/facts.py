@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tunestar.functions import millis_to_second, play_hash_id, user_id_of, weekday_number
 from tunestar.operators.dedup import distinct_rows
 from tunestar.operators.joins import exclude_loaded, join_on_title, join_on_track, resolve_first_match
-from tunestar.plans.catalog import SONG_COLUMNS, dim_artists_first, dim_songs_first, tracks
+from tunestar.plans.catalog import SONG_COLUMNS, dim_artists_first, dim_songs_first
 from tunestar.plans.events import one_per_event, plays
 from tunestar.plans.users import dim_users_latest
 from tunestar.schemas import EVENT_COLUMNS
@@ -58,19 +59,19 @@ def plays_track_matches_exact(events: DataFrame, records: DataFrame) -> DataFram
     return join_on_track(p, records)
 
 
-def resolved_plays(events: DataFrame, records: DataFrame) -> DataFrame:
+def resolved_plays(events: DataFrame, catalog: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct play with the lowest exactly matching song's ids (or nulls).
 
-    Tracks are the first record per song id with the name from the first record
-    per artist id, as the keyed load stores them.
+    ``catalog`` holds songs with their artist's name, as ``tracks`` builds them; ``columns`` are
+    those of the play that the caller needs besides its song, artist and length.
     """
-    p = one_per_event(plays(events))
-    return resolve_first_match(p, tracks(records))
+    p = one_per_event(plays(events), [*columns, "song", "artist", "length"])
+    return resolve_first_match(p, catalog)
 
 
-def relational_fact_rows(events: DataFrame, records: DataFrame) -> DataFrame:
+def relational_fact_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fact rows of the keyed load before ids: one per distinct play, with its epoch ms ``ts``."""
-    r = resolved_plays(events, records)
+    r = resolved_plays(events, catalog, ["ts", "userId", "level", "sessionId", "itemInSession", "location", "userAgent"])
     return r.select(*_fact_projection(r), "ts", "itemInSession")
 
 

@@ -46,11 +46,12 @@ RELATIONAL_FACT_DDL = (
     "songplay_id bigint, start_time timestamp, user_id int, level string, song_id string, "
     "artist_id string, session_id bigint, location string, user_agent string, ts bigint"
 )
+KEYED_FACT_DDL = RELATIONAL_FACT_DDL + ", item_in_session int"
 TIME_NAMED_DDL = (
     "start_time timestamp, hour int, day int, week int, month string, year int, weekday string"
 )
 RELATIONAL_FACT_DDL_COLUMNS = [c.split()[0] for c in RELATIONAL_FACT_DDL.split(", ")]
-FACT_GUARD = ["user_id", "session_id", "ts"]
+FACT_GUARD = ["session_id", "item_in_session"]
 
 
 def stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -65,7 +66,9 @@ def _next_id(table: DataFrame, column: str, first: int) -> int:
 
 def load_relational(spark: SparkSession, events: DataFrame, records: DataFrame, out: str) -> DataFrame:
     """Keyed star: stored rows win for songs, artists and time; users are upserted; the fact
-    gets every distinct play not stored yet, numbered on from the stored maximum."""
+    gets every distinct play not stored yet, numbered on from the stored maximum.
+
+    Plays are matched to the stored catalog, so songs may be loaded before or with the plays."""
     songs_path, artists_path = f"{out}/songs", f"{out}/artists"
     users_path, time_path, fact_path = f"{out}/users", f"{out}/time", f"{out}/songplays"
 
@@ -84,14 +87,17 @@ def load_relational(spark: SparkSession, events: DataFrame, records: DataFrame,
     load_with_policy(spark, time_path, TIME_NAMED_DDL,
                      lambda held: insert_new(held, times, ["start_time"]))
 
-    loaded = stored(spark, fact_path, RELATIONAL_FACT_DDL)
-    rows = exclude_loaded(relational_fact_rows(events, records), loaded, FACT_GUARD)
+    names = spark.read.parquet(artists_path).select("artist_id", "name")
+    catalog = spark.read.parquet(songs_path).join(names, "artist_id", "left")
+    loaded = stored(spark, fact_path, KEYED_FACT_DDL)
+    batch_rows = relational_fact_rows(events, catalog).withColumnRenamed("itemInSession", "item_in_session")
+    rows = exclude_loaded(batch_rows, loaded, FACT_GUARD)
     numbered = assign_ids(
-        rows, ["ts", "session_id", "itemInSession"], start=_next_id(loaded, "songplay_id", 1),
+        rows, ["ts", "session_id", "item_in_session"], start=_next_id(loaded, "songplay_id", 1),
         name="songplay_id",
     )
-    append_rows(numbered.select(*RELATIONAL_FACT_DDL_COLUMNS), fact_path)
-    return spark.read.parquet(fact_path)
+    append_rows(numbered.select(*RELATIONAL_FACT_DDL_COLUMNS, "item_in_session"), fact_path)
+    return spark.read.parquet(fact_path).drop("item_in_session")
 
 
 def load_warehouse(spark: SparkSession, events: DataFrame, records: DataFrame, out: str) -> DataFrame:
@@ -215,18 +221,25 @@ def list_columns(spark: SparkSession, db: str, tables: list[tuple[str, str]]) ->
 
 def refresh_hourly(spark: SparkSession, events: DataFrame, records: DataFrame, db: str,
                    location: str | None = None) -> DataFrame:
-    """One hourly refresh run: create tables if absent, stage, append the fact (play ids
-    already stored are skipped, so a rerun adds nothing), reload dimensions, gate."""
+    """One hourly refresh run: create tables if absent, stage the files not staged before, append
+    the fact (play ids already stored are skipped, so a rerun adds nothing), reload the dimensions
+    from all that was ever staged, gate. Files count as staged once their plays are in the fact."""
     create_star_tables(spark, db, events, records, location=location)
-    events_staging(events).write.insertInto(f"{db}.staging_events", overwrite=True)
-    records.select(*[n for n, _ in SONG_FIELDS]).write.insertInto(f"{db}.staging_songs", overwrite=True)
+    create_tables(spark, db, [("staged_files", "file_path string")], replace=False)
+    known = spark.table(f"{db}.staged_files")
+    events, records = (df.join(known, "file_path", "left_anti") for df in (events, records))
+    files = events.select("file_path").union(records.select("file_path")).distinct().checkpoint()
+    new_events = events_staging(events)
+    new_events.write.insertInto(f"{db}.staging_events")
+    records.select(*[n for n, _ in SONG_FIELDS]).write.insertInto(f"{db}.staging_songs")
     staged_events = spark.table(f"{db}.staging_events")
     staged_songs = spark.table(f"{db}.staging_songs")
 
-    fact = hashed_fact_from_staging(staged_events, staged_songs)
+    fact = hashed_fact_from_staging(new_events, staged_songs)
     held = spark.table(f"{db}.songplays").select("songplay_id")
     new = fact.join(held, "songplay_id", "left_anti").select(*FACT_COLUMNS)
     new.write.insertInto(f"{db}.songplays")
+    files.write.insertInto(f"{db}.staged_files")
 
     stored_fact = spark.table(f"{db}.songplays")
     for name, df in refresh_dimensions(staged_events, staged_songs, stored_fact).items():
@@ -304,7 +317,7 @@ def run_star_hourly_refresh(spark, root):
 
 def run_star_tables_create(spark, root):
     events, records = _inputs(spark, root)
-    db = _database("star")
+    db = "star_tables"  # the same one each time: what an earlier run left is dropped
     tables = create_star_tables(spark, db, events, records, reset=True, location=run_dir(spark, "star-create"))
     return list_columns(spark, db, tables)
 

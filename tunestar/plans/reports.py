@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunestar.functions import millis_to_timestamp, user_id_of
 from tunestar.operators.joins import not_in
 from tunestar.operators.ordered import hour_bucket, previous_in_order, running_max_in_order
-from tunestar.plans.catalog import dim_artists_first, dim_songs_first
+from tunestar.plans.catalog import dim_artists_first, dim_songs_first, tracks
 from tunestar.plans.events import EVENT_KEY, EVENT_ORDER, PLAY_PAGE, one_per_event, plays
 from tunestar.plans.facts import file_date, resolved_plays
 from tunestar.session import ensure_checkpoint_dir, prepare
@@ -183,7 +183,7 @@ def listening_sessions_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -
 
 
 def _per_song(events: DataFrame, records: DataFrame) -> DataFrame:
-    r = resolved_plays(events, records).filter(F.col("song_id").isNotNull())
+    r = resolved_plays(events, tracks(records), ["ts", "userId"]).filter(F.col("song_id").isNotNull())
     return r.withColumn("user_id", user_id_of("userId"))
 
 
