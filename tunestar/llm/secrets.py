@@ -36,7 +36,7 @@ BASE64_BITS = 3.7
 ALLOWED = (
     r"[A-Za-z]+",
     r"[0-9+=_-]+",
-    r"[A-Za-z]*[a-z]{3,}(?:[-_/=+]+[A-Za-z]+)*[-_/=+]*[0-9]{0,4}",
+    r"[A-Za-z]+(?:[-_/=+]+[A-Za-z]+)*[-_/=+]*[0-9]{0,4}",
     r"(?i:.*(?:example|placeholder|changeme|dummy|xxxx|0123456789|abcdefgh).*)",
 )
 

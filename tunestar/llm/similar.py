@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tunestar.llm.words import mix, sequences, words_of
 from tunestar.operators.graph import connected_components
-from tunestar.session import prepare, run_dir
+from tunestar.session import materialise, prepare
 from tunestar.sources.tables import read_named
 
 SHINGLE_WORDS = 5
@@ -176,24 +176,21 @@ def find_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     included; ``class_id`` is the smallest id that links lead to. Documents whose text is null or has
     no word have no links. Rows without id are left out, and rows that repeat an id count once.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull())
-    folder = run_dir(spark, "similar")
-    _profiles(docs).dropDuplicates(["doc_id"]).write.parquet(f"{folder}/profiles")
-    profiles = spark.read.parquet(f"{folder}/profiles")
+    profiles = materialise(_profiles(docs).dropDuplicates(["doc_id"]), "profiles")
 
     # Documents with equal shingle sets are one text from here on, told by its smallest id.
-    (profiles.filter(F.col("digest").isNotNull()).groupBy("digest")
-     .agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies")).write.parquet(f"{folder}/texts"))
-    texts = spark.read.parquet(f"{folder}/texts")
-    banded = profiles.join(texts.select(F.col("text_id").alias("doc_id"), "copies"), "doc_id")
-    entries = banded.select(F.col("doc_id").alias("node"), F.explode("bands").alias("token"))
-    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("token").checkpoint()
-    links = entries.join(shared, "token").checkpoint()
-    members = connected_components(links.select("node"), links).checkpoint()
+    texts = materialise(
+        profiles.filter(F.col("digest").isNotNull()).groupBy("digest")
+        .agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies")), "texts")
+    entries = profiles.join(texts.select(F.col("text_id").alias("doc_id")), "doc_id").select(
+        F.col("doc_id").alias("node"), F.explode("bands").alias("token"))
+    shared = materialise(entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("token"), "shared")
+    links = materialise(entries.join(shared, "token"), "links")
+    members = connected_components(links.select("node"), links)
 
     # A large group is cut into blocks, and each pair of blocks is compared in a task of its own.
-    sizes = members.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).checkpoint()
+    sizes = materialise(members.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "sizes")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     tiles = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         (F.least("block", other) * F.col("blocks") + F.greatest("block", other)).alias("tile"),
@@ -203,20 +200,18 @@ def find_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         .join(texts.select(F.col("text_id").alias("node"), "copies"), "node")
         .select(F.col("node").alias("doc_id"), F.col("label").alias("component"), "blocks", "copies", tiles.alias("tiles"))
     )
-    compared = _compare(
-        docs.dropDuplicates(["doc_id"]).join(placed, "doc_id").select("component", "blocks", "doc_id", "copies", "text", F.inline("tiles")), similarity)
-    compared = compared.checkpoint()
+    compared = materialise(_compare(
+        docs.dropDuplicates(["doc_id"]).join(placed, "doc_id").select("component", "blocks", "doc_id", "copies", "text", F.inline("tiles")), similarity), "compared")
     # Links within one tile are followed already; those of groups with several tiles are joined up here.
     parts = compared.filter(~F.col("whole"))
     ends = [parts.select(F.col(end).alias("node"), F.col("reached").alias("token")) for end in ("doc_id", "reached")]
     classes = connected_components(parts.select(F.col("doc_id").alias("node")), ends[0].unionByName(ends[1])).unionByName(
         compared.filter("whole").select(F.col("doc_id").alias("node"), F.col("reached").alias("label")))
     counts = compared.groupBy("doc_id").agg(F.sum("n_links").alias("others"))
-    known = (
+    known = materialise(
         texts.join(classes.select(F.col("node").alias("text_id"), "label"), "text_id", "left")
         .join(counts.withColumnRenamed("doc_id", "text_id"), "text_id", "left")
-        .select("digest", F.coalesce("label", "text_id").alias("class_id"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    ).checkpoint()
+        .select("digest", F.coalesce("label", "text_id").alias("class_id"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "known")
     return profiles.select("doc_id", "digest").join(known, "digest", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
