@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.session import ensure_checkpoint_dir
+from tunestar.session import materialise
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -18,29 +18,30 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ranks, points every node to the lowest-ranked of itself and its neighbours, and merges nodes that
     reach the same target in two steps. That takes away a fixed share of the nodes on
     average, whatever the graph looks like, and ends when no edge is left.
-    Minima are combined before they are shuffled, and checkpointed before they are joined, which lets
+    Minima are combined before they are shuffled, and written before they are joined, which lets
     Spark split the rows of a token or node that has very many.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label")).distinct()
     links = links.select("node", "token").filter(F.col("node").isNotNull() & F.col("token").isNotNull())
     centres = links.groupBy("token").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-    centres = centres.filter(F.col("centre") != F.col("last")).drop("last").checkpoint()
+    centres = materialise(centres.filter(F.col("centre") != F.col("last")).drop("last"), "centres")
     edges = links.join(centres, "token").select(F.col("node").alias("a"), F.col("centre").alias("b"))
     for turn in count():
-        edges = edges.filter(F.col("a") != F.col("b")).distinct().checkpoint()
+        edges = materialise(edges.filter(F.col("a") != F.col("b")).distinct(), "edges")
         if edges.isEmpty():
             break
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         ranked = F.least(*(F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("rank"), F.col(c).alias("node")) for c in ("a", "b")))
-        nearest = both.groupBy("a").agg(F.min(ranked).alias("to")).select("a", "to.node").withColumnRenamed("node", "to").checkpoint()
-        target = nearest.join(nearest.select(F.col("a").alias("to"), F.col("to").alias("end")), "to").select("a", F.col("end").alias("to")).checkpoint()
+        nearest = materialise(both.groupBy("a").agg(F.min(ranked).alias("to")).select("a", F.col("to.node").alias("to")), "nearest")
+        onwards = nearest.select(F.col("a").alias("to"), F.col("to").alias("end"))
+        target = materialise(nearest.join(onwards, "to").select("a", F.col("end").alias("to")), "targets")
         labels = (
             labels.join(target.withColumnRenamed("a", "label"), "label", "left")
-            .select("node", F.coalesce("to", "label").alias("label")).checkpoint()
+            .select("node", F.coalesce("to", "label").alias("label"))
         )
         ends = [target.select(F.col("a").alias(side), F.col("to").alias(f"new_{side}")) for side in ("a", "b")]
         edges = edges.join(ends[0], "a").join(ends[1], "b").select(
             F.greatest("new_a", "new_b").alias("a"), F.least("new_a", "new_b").alias("b"))
-    smallest = labels.groupBy("label").agg(F.min("node").alias("smallest")).checkpoint()
+    labels = materialise(labels, "labels")
+    smallest = materialise(labels.groupBy("label").agg(F.min("node").alias("smallest")), "smallest")
     return labels.join(smallest, "label").select("node", F.col("smallest").alias("label"))

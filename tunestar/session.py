@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -53,6 +53,16 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/tunestar/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back.
+
+    That cuts its lineage, survives lost executors, and lets Spark plan with its true size.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[tuple[str, str]] = set()
 
 
