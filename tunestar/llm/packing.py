@@ -131,7 +131,7 @@ def pack_documents(
 
         size = 0
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(vocabulary_json).encode(batch.column("text").to_pylist()), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(vocabulary_json).encode(t.as_py() for t in batch.column("text")), strict=True):
                 waiting.append((doc_id, 0, len(ids) + 1, np.append(ids, np.uint32(end_id))))
                 size += len(ids) + 1
                 if size >= PLAN_TOKENS:

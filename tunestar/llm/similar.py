@@ -100,23 +100,25 @@ def linked_pairs(
 def _profiles(docs: DataFrame) -> DataFrame:
     """Per document: a digest of its shingle set, and its bands if it has several shingles."""
 
+    def profile(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [s for _, s in shingle_sets(batch.column("text"))]
+        digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+        bands: list[list[int] | None] = [None] * len(sets)
+        if several := [i for i, s in enumerate(sets) if len(s) > 1]:
+            values = signatures([sets[i] for i in several]).astype(np.uint64).reshape(len(several), BANDS, BAND_VALUES)
+            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
+            for i in range(BAND_VALUES):
+                keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, i])
+            for i, own in zip(several, keys.view(np.int64).tolist(), strict=True):
+                bands[i] = own
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            names=["doc_id", "digest", "bands"])
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for _, s in shingle_sets(batch.column("text"))]
-            digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            bands: list[list[int] | None] = [None] * len(sets)
-            several = [i for i, s in enumerate(sets) if len(s) > 1]
-            for at in range(0, len(several), 512):
-                rows = several[at : at + 512]
-                values = signatures([sets[i] for i in rows]).astype(np.uint64).reshape(len(rows), BANDS, BAND_VALUES)
-                keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
-                for i in range(BAND_VALUES):
-                    keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, i])
-                for i, own in zip(rows, keys.view(np.int64).tolist(), strict=True):
-                    bands[i] = own
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "digest", "bands"])
+            for at in range(0, batch.num_rows, 512):  # keeps the shingles of few documents in memory
+                yield profile(batch.slice(at, 512))
 
     return docs.mapInArrow(compute, "doc_id long, digest binary, bands array<long>")
 

@@ -45,7 +45,7 @@ def _encode_in_order(docs: DataFrame, vocabulary_json: str, end_id: int) -> Data
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(vocabulary_json).encode(batch.column("text").to_pylist()), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(vocabulary_json).encode(t.as_py() for t in batch.column("text")), strict=True):
                 rows.append({"part": part, "doc_id": doc_id, "start": start, "n_tokens": len(ids) + 1, "ids": ids.tobytes() + end})
                 start += len(ids) + 1
             yield pa.RecordBatch.from_pylist(rows, schema=_IDS)

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain, islice
 
 import numpy as np
 
 #: Distinct words that a worker remembers before it starts afresh.
-MOST_WORDS = 800_000
+MOST_WORDS = 400_000
 PUNCTUATION = ".,;:!?%&*#$)"
 GROUP_CHARS = 1 << 20
 
@@ -82,7 +82,7 @@ class WordEncoder:
                 self.tails[tail] = self._library([tail])[0]
             self.words[word] = self.words[stem] + self.tails[tail]
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text as 32-bit integers; null is an empty text."""
         rows = iter(texts)
         while group := list(_take(rows, GROUP_CHARS)):

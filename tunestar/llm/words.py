@@ -18,6 +18,8 @@ BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD1B54A32D192ED03
 #: Text bytes hashed together; a longer document is a chunk of its own.
 CHUNK_BYTES = 1 << 21
+#: Bytes under one running sum, which takes 8 bytes for each.
+PIECE_BYTES = 1 << 16
 
 ASCII_SPACE = np.zeros(256, dtype=bool)
 ASCII_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -90,10 +92,17 @@ def _hash_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray, fo
     change = inside[1:] != inside[:-1]
     starts = np.flatnonzero(inside[1:] & (change | cut))
     ends = np.flatnonzero(inside[:-1] & (change | cut))
-    up, down = _BYTES.to(len(data) + 1)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((fold[data].astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
-    return np.searchsorted(starts, offsets), mix((total[ends] - total[starts]) * down[starts])
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    marks = np.searchsorted(starts, np.arange(0, len(data) + PIECE_BYTES, PIECE_BYTES))
+    for first, last in zip(marks, marks[1:], strict=False):
+        if first < last:
+            begin, end = starts[first], ends[last - 1]
+            up, down = _BYTES.to(end - begin + 1)
+            total = np.zeros(end - begin + 1, dtype=np.uint64)
+            np.cumsum((fold[data[begin:end]].astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
+            at = starts[first:last] - begin
+            hashes[first:last] = (total[ends[first:last] - begin] - total[at]) * down[at]
+    return np.searchsorted(starts, offsets), mix(hashes)
 
 
 def sequences(hashes: np.ndarray, length: int) -> np.ndarray:
