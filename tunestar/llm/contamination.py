@@ -67,11 +67,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_containment: f
     passes = []
     for number in range(slices):
         own = _sketches(items.filter(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(slices)) == number), min_containment)
-        entries = own.select("item_id", "shingles", F.explode("sketch").alias("entry"))
+        entries = own.select("item_id", F.explode("sketch").alias("entry"))
         known = [row.entry for row in entries.select("entry").distinct().toLocalIterator()]
         candidates = (
             texts.select("doc_id", "shingles", F.explode(F.array_distinct(F.filter("shingles", lambda s: s.isin(known)))).alias("entry"))
-            .join(F.broadcast(entries.withColumnRenamed("shingles", "item_shingles")), "entry")
+            .join(F.broadcast(entries), "entry")
+            .join(F.broadcast(own.select("item_id", F.col("shingles").alias("item_shingles"))), "item_id")
         )
         passes.append(candidates.select(
             "doc_id", "item_id", F.size("item_shingles").alias("n"),
