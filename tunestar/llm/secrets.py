@@ -28,6 +28,9 @@ HEX_RUN = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 #: Strings that may hold a secret; every hexadecimal run of 32 lies within one.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
+#: Characters that may join a secret to its neighbours.
+JOINTS = "-_/=+"
+
 WINDOW = 20
 #: Bits per character that a window must exceed, by the characters the string is made of.
 HEX_BITS = 3.0
@@ -69,13 +72,25 @@ def highest_entropy(value: str, window: int = WINDOW) -> float:
     return math.log2(size) - lowest / size
 
 
+def _uncovered(text: str, start: int, end: int, spans: list[Span]) -> list[tuple[int, int]]:
+    """The parts of ``text[start:end]`` outside all spans, each without the character that joins it to one."""
+    parts, at = [], start
+    for span in sorted(s for s in spans if s.start < end and start < s.end):
+        if at < span.start:
+            parts.append((at, span.start - (text[span.start - 1] in JOINTS)))
+        if at < span.end:
+            at = span.end + (span.end < end and text[span.end] in JOINTS)
+    return [*parts, (at, end)] if at < end else parts
+
+
 def find_secrets(text: str | None, allowed: re.Pattern = re.compile("|".join(ALLOWED))) -> list[Span]:
     """All findings in a text, by start and kind.
 
     Known forms: a value of 8 or more characters assigned to a telling name, an
     access key of 16 or more, 32 or more hexadecimal digits. Other strings of 20 or more
     characters count when a window of them has high entropy, unless ``allowed``
-    matches them whole or a known form already covers them.
+    matches them whole. Known forms inside such a string are cut out, and what is
+    left on either side of them is judged as strings of their own.
     """
     if not text:
         return []
@@ -88,10 +103,12 @@ def find_secrets(text: str | None, allowed: re.Pattern = re.compile("|".join(ALL
         value, at = run[0], run.start()
         hex_runs = [Span(at + m.start(), 2, at + m.end()) for m in HEX_RUN.finditer(value)]
         spans += hex_runs
-        if any(s.start < run.end() and at < s.end for s in spans) or allowed.fullmatch(value):
-            continue
-        if highest_entropy(value) > (HEX_BITS if re.fullmatch("[0-9a-fA-F]+", value) else BASE64_BITS):
-            spans.append(Span(at, 3, run.end()))
+        for start, end in _uncovered(text, at, run.end(), spans):
+            part = text[start:end]
+            if len(part) < WINDOW or allowed.fullmatch(part) or allowed.fullmatch(part.lstrip(JOINTS)):
+                continue
+            if highest_entropy(part) > (HEX_BITS if re.fullmatch("[0-9a-fA-F]+", part) else BASE64_BITS):
+                spans.append(Span(start, 3, end))
     return sorted(spans)
 
 
