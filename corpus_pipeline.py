@@ -20,7 +20,7 @@ from tunestar.sources.tables import read_named
 
 
 def keep_natural_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised, as they have no letters."""
+    """Drop documents without letters; those with letters stay even if no language could be learned."""
     prepare(spark)
     prototypes = learn_prototypes(docs.filter(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang"))
     return identify(docs, prototypes).filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)

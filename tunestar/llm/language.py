@@ -22,7 +22,10 @@ from tunestar.llm.arrow import map_columns
 from tunestar.session import prepare
 from tunestar.sources.tables import read_named
 
+#: For texts without letters.
 UNKNOWN = "und"
+#: For texts with letters when no language was learned.
+UNLEARNED = "mis"
 DIMENSIONS = 1024
 #: Expected rows per language that the prototypes are learned from.
 SAMPLE_PER_LANGUAGE = 2000
@@ -120,8 +123,8 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: list[str]
     """``docs`` with ``lang_pred`` and ``score``, computed from each whole ``text`` alone.
 
     ``score`` is the cosine with the best prototype, 0 where it is negative.
-    Texts that are null or have no letter get ``und`` and 0, as do all texts
-    when no language was learned; ties go to the first language by name.
+    Texts that are null or have no letter get ``und`` and 0. When no language was
+    learned, all others get ``mis`` and 0. Ties go to the first language by name.
     Columns of those two names are replaced; the others stay, or those in ``keep``.
     """
     names = list(prototypes)
@@ -132,10 +135,11 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: list[str]
         for group in _groups(batch.column("text").to_pylist()):
             vectors = text_vectors(group, matrix.shape[1] if names else DIMENSIONS)
             norms = np.linalg.norm(vectors, axis=1)
-            known = (norms > 0) & bool(names)
+            lettered = norms > 0
             cosines = vectors @ matrix.T / np.maximum(norms, 1e-9)[:, None] if names else np.zeros((len(group), 1))
-            found += [names[best] if ok else UNKNOWN for best, ok in zip(cosines.argmax(axis=1), known, strict=True)]
-            scores += np.where(known, cosines.max(axis=1).clip(0, 1), 0).astype(float).tolist()
+            best = cosines.argmax(axis=1)
+            found += [(names[i] if names else UNLEARNED) if ok else UNKNOWN for i, ok in zip(best, lettered, strict=True)]
+            scores += np.where(lettered, cosines.max(axis=1).clip(0, 1), 0).astype(float).tolist()
         return [pa.array(found, pa.string()), pa.array(scores, pa.float64())]
 
     return map_columns(docs, T.StructType().add("lang_pred", "string").add("score", "double"), predict, keep)
