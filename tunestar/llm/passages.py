@@ -1,10 +1,10 @@
-"""Remove passages that repeat earlier text, by prefix-partitioned suffix trees over words.
+"""Remove passages that repeat earlier text, by comparing word suffixes in groups of equal prefixes.
 
-A word's suffix starts at it and runs to the end of its document. In the tree of
-all suffixes, an inner node at depth 20 stands for 20 words that occur more than once; every occurrence
-but the first is repeated. The tree is never built in one place: suffixes are dealt out by a short
-prefix of theirs, and each group builds the part of the tree below it. Neighbouring suffixes
-that share an anchor, the lowest-ranked short prefix within their 20 words, travel together.
+A word's suffix starts at it and runs to the end of its document. Where the first 20 words of
+several suffixes are equal, every one but the first is repeated. Suffixes are dealt out by a
+prefix, so that equal ones meet. Most prefixes are short: neighbouring suffixes that share an
+anchor, the lowest-ranked short prefix within their 20 words, travel together. A short prefix that
+too many suffixes share is lengthened to all 20 words, which spreads them.
 """
 
 from __future__ import annotations
@@ -27,11 +27,16 @@ DEPTH = 20
 PREFIX_WORDS = 6
 #: Text whose suffixes are compared before any are sent to others.
 CHUNK_BYTES = 1 << 24
-#: Suffixes whose part of the tree is built at once; larger groups are split by a longer prefix of the fingerprint.
+#: Suffixes that are compared at once.
 GROUP_SUFFIXES = 1 << 21
+#: Suffixes with one short prefix beyond which it is lengthened.
+CROWDED_PREFIX = 1 << 15
+#: Suffixes of a chunk with one short prefix from which they are counted.
+COUNTED_PREFIX = 1 << 6
 
-_ROWS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("n", pa.int32()), ("above", pa.int32()), ("nodes", pa.binary())])
-_DDL = "key long, doc_id long, start long, n int, above int, nodes binary"
+_ROWS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("prints", pa.binary())])
+_DDL = "key long, doc_id long, place long, prints binary"
+_FOUND = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n", pa.int64())])
 
 
 def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,74 +65,93 @@ def _lowest(ranks: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ranks[: len(ranks) - width + size], ranks[width - size :]) if width > size else ranks
 
 
-def _suffixes(doc_ids: np.ndarray, texts: pa.ChunkedArray, depth: int) -> Iterator[pa.RecordBatch]:
-    """Repeats within a chunk of documents, and the suffixes that others must be compared with."""
-    order = np.argsort(doc_ids, kind="stable")
-    parts = list(words_of(texts.take(pa.array(order)), ASCII_SPACE, SAME_CASE))
-    words = np.concatenate([p.hashes for p in parts])
-    sizes = np.concatenate([np.diff(p.bounds) for p in parts])
-    if len(words) < depth:
-        return
-    ends = np.cumsum(sizes)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    at = np.flatnonzero(np.arange(len(words)) + depth <= ends[row])  # suffixes of at least that depth
-    doc_id, start = doc_ids[order][row[at]], at - (ends - sizes)[row[at]]
-    nodes = sequences(words, depth)[at]
-    later = _later(nodes, doc_id, start)
-
-    known = np.flatnonzero(later)
-    if len(known):
-        first, n = _runs(np.append(True, (np.diff(known) > 1) | (np.diff(doc_id[known]) != 0) | (np.diff(start[known]) != 1)))
-        first = known[first]
-        yield _batch(mix(doc_id[first].astype(np.uint64)), doc_id[first], start[first], n, np.zeros(len(n)), [None] * len(n))
-
-    new = np.flatnonzero(~later)
-    if not len(new):
-        return
-    prefixes = sequences(words, PREFIX_WORDS)
-    place = np.uint64((1 << 28) - 1)
-    lowest = _lowest((prefixes & ~place) | np.arange(len(prefixes), dtype=np.uint64), depth - PREFIX_WORDS + 1)
-    anchor = (lowest[at[new]] & place).astype(np.int64)
-    first, n = _runs(np.append(True, (np.diff(anchor) != 0) | (np.diff(at[new]) != 1)))
-    data = nodes[new].astype("<u4").tobytes()
-    prints = [data[4 * a : 4 * (a + b)] for a, b in zip(first.tolist(), n.tolist(), strict=True)]
-    above = anchor[first] - at[new][first]
-    yield _batch(prefixes[anchor[first]], doc_id[new][first], start[new][first], n, above, prints)
-
-
-def _batch(key: np.ndarray, doc_id: np.ndarray, start: np.ndarray, n: np.ndarray, above: np.ndarray, nodes: list) -> pa.RecordBatch:
-    columns = (key.astype(np.uint64).view(np.int64), doc_id, start, n.astype(np.int32), above.astype(np.int32), nodes)
+class _Chunk:
+    """The suffixes of some documents, in order of document and start.
+
+    ``later`` marks those that repeat another of the chunk. The others have to be compared with other
+    chunks: they form runs with a common anchor, whose ``keys`` are the anchors' fingerprints.
+    """
+
+    def __init__(self, doc_ids: np.ndarray, texts: pa.ChunkedArray, depth: int):
+        order = np.argsort(doc_ids, kind="stable")
+        parts = list(words_of(texts.take(pa.array(order)), ASCII_SPACE, SAME_CASE))
+        words = np.concatenate([p.hashes for p in parts])
+        sizes = np.concatenate([np.diff(p.bounds) for p in parts])
+        ends = np.cumsum(sizes)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        at = np.flatnonzero(np.arange(len(words)) + depth <= ends[row])  # suffixes of at least that depth
+        self.doc_id, self.start = doc_ids[order][row[at]], at - (ends - sizes)[row[at]]
+        self.prints = sequences(words, depth)[at] if len(at) else np.zeros(0, np.uint64)
+        self.later = _later(self.prints, self.doc_id, self.start)
+        self.new = np.flatnonzero(~self.later)
+        self.first = self.n = np.zeros(0, np.int64)
+        self.keys = np.zeros(0, np.uint64)
+        if len(self.new):
+            prefixes = sequences(words, PREFIX_WORDS)
+            place = np.uint64((1 << 28) - 1)
+            lowest = _lowest((prefixes & ~place) | np.arange(len(prefixes), dtype=np.uint64), depth - PREFIX_WORDS + 1)
+            anchor = (lowest[at[self.new]] & place).astype(np.int64)
+            self.first, self.n = _runs(np.append(True, (np.diff(anchor) != 0) | (np.diff(at[self.new]) != 1)))
+            self.keys = prefixes[anchor[self.first]]
+
+    def counts(self) -> pa.RecordBatch:
+        """How many suffixes share each frequent short prefix."""
+        keys, place = np.unique(self.keys, return_inverse=True)
+        total = np.bincount(place, self.n, minlength=len(keys)).astype(np.int64)
+        often = total >= COUNTED_PREFIX
+        return pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(total[often])], names=["key", "n"])
+
+    def rows(self, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Repeats within the chunk, without prints, and the suffixes that others must be compared with."""
+        known = np.flatnonzero(self.later)
+        if len(known):
+            first, n = _runs(np.append(True, (np.diff(known) > 1) | (np.diff(self.doc_id[known]) != 0) | (np.diff(self.start[known]) != 1)))
+            first = known[first]
+            yield _batch(mix(self.doc_id[first].astype(np.uint64)), self.doc_id[first], self.start[first] << 32 | n, [None] * len(n))
+        full = np.isin(self.keys, crowded)
+        for some, keys in ((~full, None), (full, self.prints)):
+            first, n = self.first[some], self.n[some]
+            if keys is not None:  # every suffix goes by all its words
+                first = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                n = np.ones(len(first), np.int64)
+            if len(first):
+                data = self.prints[self.new].astype("<u8").tobytes()
+                prints = [data[8 * a : 8 * (a + b)] for a, b in zip(first.tolist(), n.tolist(), strict=True)]
+                own = self.new[first]
+                yield _batch(self.keys[some] if keys is None else keys[own], self.doc_id[own], self.start[own] << 32 | n, prints)
+
+
+def _batch(key: np.ndarray, doc_id: np.ndarray, place: np.ndarray, prints: list) -> pa.RecordBatch:
+    """``place`` holds the start of a run of suffixes in its upper half and their number in the lower."""
+    columns = (key.astype(np.uint64).view(np.int64), doc_id, place, prints)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ROWS, strict=True)], schema=_ROWS)
 
 
-def _subtrees(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Repeats among suffixes with equal prefixes, one memory-sized group after another."""
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n", pa.int64())])
-    known = rows.filter(pc.is_null(rows["nodes"])).select(schema.names).cast(schema)
-    yield from known.to_batches()
-    rows = rows.filter(pc.is_valid(rows["nodes"])).sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
+def _compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Repeats among suffixes, one memory-sized group of fingerprints after another."""
+    known = rows.filter(pc.is_null(rows["prints"]))
+    if known.num_rows:
+        place = known["place"].to_numpy()
+        yield pa.RecordBatch.from_arrays([known["doc_id"].combine_chunks(), pa.array(place >> 32), pa.array(place & 0xFFFFFFFF)], schema=_FOUND)
+    rows = rows.filter(pc.is_valid(rows["prints"])).sort_by([("doc_id", "ascending"), ("place", "ascending")])
     if not rows.num_rows:
         return
-    keys = rows["key"].to_numpy().view(np.uint64)
-    sizes = rows["n"].to_numpy().astype(np.int64)
-    bits = max(0, int(np.ceil(np.log2(sizes.sum() / GROUP_SUFFIXES)))) if sizes.sum() > GROUP_SUFFIXES else 0
-    group = (mix(keys) >> np.uint64(64 - bits)) if bits else np.zeros(len(keys), np.uint64)
+    doc_ids, place = rows["doc_id"].to_numpy(), rows["place"].to_numpy()
+    starts, n = place >> 32, place & 0xFFFFFFFF
+    prints = np.frombuffer(b"".join(v for c in rows["prints"].chunks for v in c.to_pylist()), "<u8")
+    ends = np.cumsum(n)
+    later = np.zeros(len(prints), dtype=bool)
+    bits = max(0, int(np.ceil(np.log2(len(prints) / GROUP_SUFFIXES))))
     for number in range(1 << bits):
-        own = np.flatnonzero(group == number)
-        if not len(own):
-            continue
-        n = sizes[own]
-        row = np.repeat(np.arange(len(own)), n)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        prints = np.frombuffer(b"".join(rows["nodes"].take(pa.array(own)).to_pylist()), "<u4")
-        above = rows["above"].to_numpy()[own][row] - step  # words of the suffix before its anchor
-        nodes = mix(mix(keys[own][row] + above.astype(np.uint64)) + prints)
-        doc_id, start = rows["doc_id"].to_numpy()[own][row], rows["start"].to_numpy()[own][row] + step
-        later = np.flatnonzero(_later(nodes, doc_id, start))
-        if len(later):
-            first, length = _runs(np.append(True, (np.diff(later) > 1) | (np.diff(row[later]) != 0)))
-            first = later[first]
-            yield pa.RecordBatch.from_arrays([pa.array(doc_id[first]), pa.array(start[first]), pa.array(length)], schema=schema)
+        own = np.flatnonzero(prints >> np.uint64(64 - bits) == number) if bits else np.arange(len(prints))
+        row = np.searchsorted(ends, own, side="right")
+        later[own] = _later(prints[own], doc_ids[row], starts[row] + own - (ends - n)[row])
+    found = np.flatnonzero(later)
+    if len(found):
+        row = np.searchsorted(ends, found, side="right")
+        first, length = _runs(np.append(True, (np.diff(found) > 1) | (np.diff(row) != 0)))
+        row, found = row[first], found[first]
+        yield pa.RecordBatch.from_arrays([pa.array(doc_ids[row]), pa.array(starts[row] + found - (ends - n)[row]), pa.array(length)], schema=_FOUND)
 
 
 def find_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -138,7 +162,7 @@ def find_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     ids and texts take no part.
     """
 
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
         waiting: list[pa.RecordBatch] = []
         size = 0
         for batch in batches:
@@ -147,18 +171,28 @@ def find_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
                 size += waiting[-1].column("text").nbytes
                 if size >= CHUNK_BYTES:
                     table = pa.Table.from_batches(waiting)
-                    yield from _suffixes(table["doc_id"].to_numpy(), table["text"], depth)
+                    yield _Chunk(table["doc_id"].to_numpy(), table["text"], depth)
                     waiting, size = [], 0
         if waiting:
             table = pa.Table.from_batches(waiting)
-            yield from _suffixes(table["doc_id"].to_numpy(), table["text"], depth)
+            yield _Chunk(table["doc_id"].to_numpy(), table["text"], depth)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield chunk.counts()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield from chunk.rows(crowded)
 
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if rows := list(batches):
-            yield from _subtrees(pa.Table.from_batches(rows))
+            yield from _compare(pa.Table.from_batches(rows))
 
     usable = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    return usable.mapInArrow(local, _DDL).repartition("key").mapInArrow(subtrees, "doc_id long, start long, n long")
+    often = usable.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") > CROWDED_PREFIX)
+    crowded = np.array([r.key for r in often.select("key").toLocalIterator()], dtype=np.int64).view(np.uint64)
+    return usable.mapInArrow(deal, _DDL).repartition("key").mapInArrow(compare, "doc_id long, start long, n long")
 
 
 def remove_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
