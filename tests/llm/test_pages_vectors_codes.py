@@ -22,6 +22,31 @@ def test_article_without_furniture(spark):
     assert [(r.text, r.n_chars) for r in pages.extract_pages(table).collect()] == [("", 0)] * 4
 
 
+LONG = "A sentence that is long enough to be a part of the text of a page, and then some more words."
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="layout no-sidebar"><article><p>{0}</article></div>',
+    '<article class="post tag-social"><p>{0}</article>',
+    '<div class="sidebar"><p>{0}</div>',
+    '<form><div>Menu</div><article><p>{0}</article></form>',
+    '<div><div>Home</div><div>News</div><div>About us</div></div><div><p>{0}</p></div><div><div>All rights</div></div>',
+    '<ul><li><a href="/a">A link with a long name</a><li><a href="/b">Another link with a long name</a></ul><p>{0}</p>',
+])
+def test_text_is_told_from_furniture(page):
+    assert pages.extract_text(f"<body>{page.format(LONG)}</body>") == LONG
+
+
+def test_every_dense_stretch_is_kept():
+    assert pages.extract_text(f"<article>{LONG}</article><p>x</p><article>Short one</article>") == f"{LONG}\nShort one"
+    verse = ["Oh", "so", "it", "is", *[LONG] * 3, "a", "b", "c", "d"]
+    assert pages.extract_text(f"<article><p>{'<p>'.join(verse)}</article>").split("\n") == verse
+    for tag in ("main", "div"):
+        assert pages.extract_text(f"<{tag}><p>{LONG}</p><p>End.</p></{tag}>") == f"{LONG}\nEnd."
+    menu = "".join(f'<li><a href="/{i}">Page number {i}</a></li>' for i in range(6))
+    assert pages.extract_text(f"<p>{LONG}</p><ul>{menu}</ul><p>{LONG}</p>") == f"{LONG}\n{LONG}"
+
+
 def test_neighbours_match_brute_force(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(300, 8)).round(1)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,53 +21,93 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hr html legend li main ol p pre section summary table tbody tfoot thead tr ul".split()
 )
-#: Elements that never hold article text.
-FURNITURE = frozenset(
-    "aside button canvas datalist dialog footer form head iframe menu nav noscript object option script select style svg "
-    "template textarea title".split()
+#: Elements whose content is no text of the page.
+SILENT = frozenset(
+    "button canvas datalist head iframe noscript object option script select style svg template textarea title".split()
 )
-#: Words in an element's class, id or role that mark it as furniture.
+#: Elements that rarely hold the main text.
+FURNITURE = frozenset("aside dialog footer form menu nav".split())
+#: Names in an element's class, id or role that mark it as furniture.
 MARKS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices popup "
-    "promo promotion related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
+    "contentinfo cookie cookie-banner cookie-consent cookie-notice cookies disqus disqus_thread footer gdpr login menu modal nav "
+    "nav-menu navbar navigation newsletter notice notices popup promo promotion related related-posts respond search share "
+    "share-buttons sharing sidebar signup site-footer site-header social social-share sponsor sponsored subscribe toolbar".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose lines count as text however short they are.
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 WINDOW = 3
+#: Characters in a window at which text surges and dives; shorter texts have lower ones, in proportion to their fullest window.
+SURGE = 80
+DIVE = 20
+
+
+class Line(NamedTuple):
+    text: str
+    weight: int  # characters outside links
+    article: int  # number of the article it is in, 0 for none, -1 for the main element around articles
+    region: int  # innermost element that looks like furniture, 0 for none
+
+
+@dataclass
+class Region:
+    """An element that looks like furniture."""
+
+    tag: str
+    parent: int
+    depth: int = 1  # open elements of its name, itself included
+    chars: int = 0
+    has_article: bool = False
 
 
 class _Lines(HTMLParser):
-    """Collects (text, inside an article) per line, without furniture."""
+    """Collects the lines of a page, blank ones included, and the elements that look like furniture."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.articles = 0
-        self.skipped, self.depth = "", 0  # the furniture element being skipped, and how many of its name are open
+        self.linked = self.links = 0  # characters in links on this line, and open links
+        self.breaks = 0  # line ends since the last text
+        self.prose = False
+        self.articles = self.mains = self.number = 0
+        self.regions = [Region("", 0)]
+        self.open: list[int] = []
+        self.skipped, self.depth = "", 0  # the silent element being skipped, and how many of its name are open
 
     def updatepos(self, i: int, j: int) -> int:
         """Positions are not used; counting lines would take a tenth of the time."""
         return j
 
     def end_line(self) -> None:
+        self.breaks += 1
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, self.articles > 0))
+            article = self.number if self.articles else -1 if self.mains else 0
+            region = self.open[-1] if self.open else 0
+            # One element's end and the next one's start are no gap; any more are blank lines.
+            self.lines += [Line("", 0, article, region)] * min(self.breaks - 3, WINDOW)
+            weight = max(0, len(text) - self.linked) + DIVE * self.prose
+            self.lines.append(Line(text, weight if self.linked < len(text) else 0, article, region))
+            for number in self.open:
+                self.regions[number].chars += len(text)
+            self.breaks = 1
         self.parts.clear()
+        self.linked = 0
 
     def is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in FURNITURE or (tag == "header" and not self.articles):
             return True
         if not attrs or tag in ("html", "body", "main"):
             return False
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        return any(k == "hidden" for k, _ in attrs) or not words.isdisjoint(MARKS)
+        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()}
+        return any(k == "hidden" for k, _ in attrs) or not names.isdisjoint(MARKS)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
             if tag == self.skipped:
                 self.depth += 1
-            elif tag in ("article", "main") and self.skipped in ("head", "header", "nav", "title"):
+            elif tag in ("article", "main", "body") and self.skipped in ("head", "title"):
                 self.skipped = ""  # it was never closed
             if self.skipped:
                 return
@@ -74,52 +116,97 @@ class _Lines(HTMLParser):
                 self.parts.append(" ")
             if tag == "hr":
                 self.end_line()
-        elif self.is_furniture(tag, attrs):
-            self.end_line()
+            return
+        if tag in SILENT:
             self.skipped, self.depth = tag, 1
-        elif tag in BLOCKS:
+            return
+        for number in self.open:
+            self.regions[number].depth += self.regions[number].tag == tag
+        furniture = self.is_furniture(tag, attrs)
+        if furniture or tag in BLOCKS:
             self.end_line()
-            self.articles += tag in ("article", "main")
+            self.prose, self.links = tag in PROSE, 0
+        if tag in ("article", "main"):
+            while self.open and self.regions[self.open[-1]].tag in ("header", "nav"):
+                self.open.pop()  # it was never closed
+        if furniture:
+            self.regions.append(Region(tag, self.open[-1] if self.open else 0))
+            self.open.append(len(self.regions) - 1)
+        if tag == "article":
+            if not self.articles:  # an article within another is a comment on it
+                self.number += 1
+                for number in self.open:
+                    self.regions[number].has_article = True
+            self.articles += 1
+        elif tag == "main":
+            self.mains += 1
+            for number in self.open:
+                self.regions[number].has_article = True
+        elif tag == "a":
+            self.links = 1
         elif tag in ("td", "th"):
             self.parts.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
             self.depth -= tag == self.skipped
-            if not self.depth:
+            if not self.depth or tag in ("body", "html"):
                 self.skipped = ""
-            elif tag in ("body", "html"):
-                self.skipped = ""
-        elif tag in BLOCKS:
+            return
+        if tag == "a":
+            self.links = 0
+        closed = [i for i, number in enumerate(self.open) if self.regions[number].tag == tag or tag in ("body", "html")]
+        if tag in BLOCKS or closed:
             self.end_line()
-            self.articles -= tag in ("article", "main") and self.articles > 0
+            self.prose = False
+        for i in closed:
+            self.regions[self.open[i]].depth -= 1
+            if not self.regions[self.open[i]].depth or tag in ("body", "html"):
+                del self.open[i:]
+                break
+        self.articles -= tag == "article" and self.articles > 0
+        self.mains -= tag == "main" and self.mains > 0
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.parts.append(data)
+            if self.links:
+                self.linked += len(" ".join(data.split()))
+
+    def kept(self) -> list[Line]:
+        """The lines outside furniture; what holds an article or most of the text is none."""
+        total = sum(len(line.text) for line in self.lines)
+        dropped = [False]
+        for region in self.regions[1:]:
+            dropped.append(dropped[region.parent] or not (region.has_article or region.chars * 2 > total))
+        return [line for line in self.lines if not dropped[line.region]]
 
 
-def densest_stretch(lengths: list[int], window: int = WINDOW) -> tuple[int, int]:
-    """Start and end of the stretch of lines with most text between a surge and the next dive.
+def dense_stretches(weights: list[int], window: int = WINDOW, scale: float = 1.0, in_proportion: bool = True) -> list[tuple[int, int]]:
+    """Start and end of every stretch of lines in which text surges, up to where it dives.
 
-    Text surges where the sum over ``window`` lines leaves zero and dives where it returns to zero.
+    Text surges where the sum over ``window`` lines reaches ``SURGE`` and dives where it falls below ``DIVE``.
+    Both bounds are multiplied by ``scale``. If ``in_proportion``, a text whose fullest window has less than twice ``SURGE`` gets lower bounds.
     """
-    padded = np.concatenate([np.zeros(window, np.int64), lengths, np.zeros(window, np.int64)])
-    total = np.concatenate([[0], np.cumsum(padded)])
-    filled = (total[window:] - total[:-window]) > 0
-    surges = np.flatnonzero(filled[1:] & ~filled[:-1]) + 1  # the window that starts here ends with the first line of text
-    dives = np.flatnonzero(~filled[1:] & filled[:-1]) + 1
-    if not len(surges):
-        return 0, 0
-    best = int(np.argmax(total[dives] - total[surges]))
-    return int(surges[best]) - 1, int(dives[best]) - window
+    total = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(window - 1, np.int64), weights, np.zeros(window - 1, np.int64)]))])
+    sums = total[window:] - total[:-window]  # the window at i ends with line i
+    scale = min(scale, sums.max(initial=0) / (2 * SURGE)) if in_proportion else scale
+    if not scale:
+        return []
+    filled = np.concatenate([[False], sums >= DIVE * scale, [False]])
+    edges = np.flatnonzero(filled[1:] != filled[:-1])
+    found = []
+    for first, last in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+        if sums[first:last].max() >= SURGE * scale:
+            found.append((max(0, first - window + 1), min(last, len(weights))))
+    return found
 
 
 def extract_text(html: str | None, window: int = WINDOW) -> str:
     """The main text of a page, one line per block; empty if it has none.
 
-    Furniture is stripped with its text. Where a page marks articles, lines outside
-    them count as blank, so that text dives at an article's end.
+    Furniture is stripped with its text. The stretches dense in text are kept, of every article
+    by itself where a page marks articles; there only blank lines and links end a stretch. Elsewhere, short lines and links at the ends of a stretch go too.
     """
     if not html:
         return ""
@@ -127,20 +214,27 @@ def extract_text(html: str | None, window: int = WINDOW) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    marked = any(inside for _, inside in parser.lines)
-    lengths: list[int] = []
-    rows: list[str] = []
-    was_inside = True
-    for text, inside in parser.lines:
-        if inside or not marked:
-            if not was_inside:
-                lengths += [0] * window
-                rows += [""] * window
-            lengths.append(len(text))
-            rows.append(text)
-        was_inside = inside or not marked
-    start, end = densest_stretch(lengths, window)
-    return "\n".join(r for r in rows[start:end] if r)
+    lines = parser.kept()
+    articles = {line.article for line in lines if line.text}
+    texts: list[str] = []
+    for article, group in groupby(lines, key=lambda line: line.article):
+        if not article and len(articles) > 1:
+            continue
+        marked = article > 0 or (article < 0 and max(articles) < 1)
+        own = list(group)
+        weights = [line.weight for line in own]
+        reached = 0
+        for start, end in dense_stretches(weights, window, 1 / DIVE if marked else 1.0, marked or len(articles) == 1):
+            start = max(start, reached)
+            if not marked:
+                least = min(DIVE, max(weights) / 4)
+                while start < end and weights[start] < least:
+                    start += 1
+                while start < end and weights[end - 1] < least:
+                    end -= 1
+            texts += [line.text for line in own[start:end] if line.text]
+            reached = max(reached, end)
+    return "\n".join(texts)
 
 
 def extract_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
