@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.session import prepare
 from tunestar.sources.tables import read_named
 
-#: Licence notices and licence paragraphs, each compared as a whole.
+#: Licence notices and licence paragraphs.
 TEMPLATES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0'),
@@ -39,70 +38,99 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
 MIN_DICE = 0.8
 
 
-def _passages(text: Column) -> Column:
-    """Every line of normalised text, and every paragraph of several lines as one line."""
-    paragraphs = F.filter(F.split(text, r"\n(?: ?\n)+"), lambda p: F.contains(F.trim(p), F.lit("\n")))
-    joined = F.transform(paragraphs, lambda p: F.regexp_replace(p, r" ?\n ?", " "))
-    return F.transform(F.concat(F.split(text, "\n"), joined), lambda p: F.trim(p))
+#: Places are counted in this many steps per template length, so that one window frame fits all templates.
+STEPS = 1 << 20
 
 
-def _bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words in an array of words."""
-    pairs = F.size(words) - 1
-    return F.array_distinct(
-        F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat(a, F.lit(" "), b))
-    )
+def _pairs(text: Column) -> Column:
+    """The pairs of neighbouring words of a text, then null; the first word of a line has a line feed before it."""
+    clean = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    words = F.split(F.trim(F.regexp_replace(clean, r" ?\n[ \n]*", " \n")), " ")
+    return F.transform(F.array(words), lambda w: F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b)))[0]
 
 
-def _template_rows(templates: Sequence[tuple[str, str]]) -> list[dict]:
+def _template_rows(templates: Sequence[tuple[str, str]]) -> list[tuple[int, str, int, str]]:
+    """(template, license, number of distinct pairs, pair)."""
     rows = []
-    for license, text in templates:
+    for number, (license, text) in enumerate(templates):
         words = re.findall(r"[^\W_]+", text.lower())
-        bigrams = sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
-        rows.append({"license": license, "bigrams": bigrams, "pairs": len(words) - 1})
+        pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+        rows += [(number, license, len(pairs), pair) for pair in pairs]
     return rows
 
 
+def _best_end(start: Column, pairs: Column, near: Column) -> Column:
+    """(dice, end) of the passage from ``start`` most like a template, among those that end with one of its pairs.
+
+    A passage is as long as the template, unless its line ends before or the template's pairs go on after that.
+    """
+    def add(best: Column, hit: Column) -> Column:
+        fresh = F.coalesce(hit["before"] < start, F.lit(True)).cast("int")
+        shared, again = best["shared"] + fresh, best["again"] + 1 - fresh
+        length = F.greatest(hit["at"] - start + 1, F.least(pairs, hit["stop"] - start)) - again
+        dice = 2.0 * shared / (pairs + length)
+        better = dice > best["dice"]
+        return F.struct(shared.alias("shared"), again.alias("again"), F.when(better, dice).otherwise(best["dice"]).alias("dice"),
+                        F.when(better, hit["at"]).otherwise(best["end"]).alias("end"))
+
+    none = F.struct(F.lit(0).alias("shared"), F.lit(0).alias("again"), F.lit(0.0).alias("dice"), F.lit(-1).alias("end"))
+    return F.aggregate(near, none, add)
+
+
 def find_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
     """One row per document and licence found in it: doc_id, license, dice, n_passages.
 
-    Every line of a text, and every paragraph of several lines, is compared with
-    the templates by the Dice coefficient of their sets of word bigrams. Dice can only
+    Passages are compared with the templates by the Dice coefficient of their sets of word
+    bigrams, from every place where a template's bigram occurs, whatever the line breaks. Dice can only
     reach ``min_dice`` if the larger set is at most (2 - min_dice) / min_dice times the
-    smaller one, so templates outside these bounds are not compared; a passage must keep
-    the same bounds in its number of words. A passage counts for the template most
-    like it, ties for the first name; ``dice`` is the document's best. Texts
+    smaller one, which bounds a passage's length. Of passages that overlap, the one most like its
+    template counts, ties for the first name; ``dice`` is the document's best. Texts
     that are null, empty or without a licence give no row; repeated rows add passages.
     """
     rows = _template_rows(templates)
-    table = F.from_json(F.lit(json.dumps(rows)), "array<struct<license:string,bigrams:array<string>>>")
-    known = sorted({b for r in rows for b in r["bigrams"]})
+    table = docs.sparkSession.createDataFrame(rows, "template int, license string, pairs int, pair string")
+    known = sorted({r[3] for r in rows})
     slack = (2 - min_dice) / min_dice
-    fewest, most = min(r["pairs"] for r in rows) / slack, max(r["pairs"] for r in rows) * slack
 
-    # Each explode() is a step that filters above it are not pushed into, so nothing is computed twice.
-    clean = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
+    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", F.monotonically_increasing_id().alias("row"), _pairs(F.col("text")).alias("all"))
+    found = (
+        texts.select("doc_id", "row", F.posexplode("all").alias("at", "raw"))
+        .select("doc_id", "row", "at", F.replace("raw", F.lit("\n"), F.lit("")).alias("pair"),
+                F.coalesce(F.contains("raw", F.lit(" \n")), F.lit(True)).alias("breaks"))
+        .filter(F.col("pair").isin(known) | F.col("breaks"))
+    )
+    backwards = Window.partitionBy("row").orderBy(F.desc("at"))
+    hits = (
+        found.withColumn("stop", F.last(F.when(F.col("breaks"), F.col("at")), ignorenulls=True).over(backwards))
+        .join(F.broadcast(table), "pair")
+        .withColumn("before", F.lag("at").over(Window.partitionBy("row", "template", "pair").orderBy("at")))
+        .withColumn("step", F.expr(f"at * {STEPS}L div pairs"))
+    )
+    ahead = Window.partitionBy("row", "template").orderBy("step").rangeBetween(0, int(STEPS * slack))
     passages = (
-        docs.select("doc_id", "text").filter(F.col("text").isNotNull())
-        .select("doc_id", F.explode(F.array(clean)).alias("text"))
-        .select("doc_id", F.explode(_passages(F.col("text"))).alias("words"))
-        .filter((F.length("words") - F.length(F.replace(F.col("words"), F.lit(" ")))).between(fewest, most))
-        .select("doc_id", F.explode(F.transform(F.array(F.split("words", " ")), _bigrams)).alias("bigrams"))
+        hits.withColumn("n", F.count(F.lit(1)).over(ahead))
+        .withColumn("near", F.collect_list(F.struct("at", "before", "stop")).over(ahead))
+        .filter(F.col("n") >= F.col("pairs") / slack - 1e-9)  # a passage shares at least so many
+        .select("doc_id", "row", "license", "at", F.explode(F.array(_best_end(F.col("at"), F.col("pairs"), F.col("near")))).alias("best"))
+        .filter(F.col("best.dice") >= min_dice)
+        .select("doc_id", "row", F.struct((-F.col("best.dice")).alias("minus_dice"), "license", (F.col("at") - F.col("best.end")).alias("minus_length"),
+                                          "at", F.col("best.end").alias("end")).alias("p"))
+    )
+    forwards = Window.partitionBy("row").orderBy("p.at", "p.end")
+    reached = F.max("p.end").over(forwards.rowsBetween(Window.unboundedPreceding, -1))
+    groups = (
+        passages.withColumn("apart", F.coalesce(F.col("p.at") > reached, F.lit(True)).cast("int"))
+        .withColumn("group", F.sum("apart").over(forwards.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "row", "group").agg(F.sort_array(F.collect_list("p")).alias("all"))
     )
-    size = F.size("bigrams")
-    shared = F.size(F.filter("bigrams", lambda b: b.isin(known)))  # at least what any one template shares
-    near = F.filter(table, lambda t: (F.size(t["bigrams"]) <= size * slack) & (size <= F.size(t["bigrams"]) * slack))
-    scored = F.transform(near, lambda t: F.struct(
-        (-2.0 * F.size(F.array_intersect(t["bigrams"], F.col("bigrams"))) / (F.size(t["bigrams"]) + size)).alias("minus_dice"),
-        t["license"].alias("license")))
+    kept = F.aggregate("all", F.slice("all", 1, 0), lambda kept, p: F.when(
+        F.exists(kept, lambda k: (k["at"] <= p["end"]) & (p["at"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(p))))
     return (
-        passages.filter(shared >= size * (min_dice / 2 * (1 + 1 / slack)) - 1e-9)
-        .select("doc_id", F.explode(F.array(F.array_min(scored))).alias("best"))
-        .filter(F.col("best.minus_dice") <= -min_dice)
-        .groupBy("doc_id", F.col("best.license").alias("license"))
-        .agg((-F.min("best.minus_dice")).alias("dice"), F.count(F.lit(1)).alias("n_passages"))
+        groups.select("doc_id", F.explode(kept).alias("p"))
+        .groupBy("doc_id", F.col("p.license").alias("license"))
+        .agg((-F.min("p.minus_dice")).alias("dice"), F.count(F.lit(1)).alias("n_passages"))
     )
 
 
