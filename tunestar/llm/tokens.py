@@ -15,8 +15,8 @@ from itertools import chain, islice
 
 import numpy as np
 
-#: Distinct words that a worker remembers before it starts afresh.
-MOST_WORDS = 400_000
+#: Distinct words in each of the two generations that a worker remembers.
+GENERATION_WORDS = 400_000
 PUNCTUATION = ".,;:!?%&*#$)"
 GROUP_CHARS = 1 << 20
 
@@ -28,14 +28,22 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts word by word, with the ids that the library gives for the whole text."""
+    """Encodes texts word by word, with the ids that the library gives for the whole text.
 
-    def __init__(self, vocabulary_json: str):
+    Words in use move on when a generation of them is full, and the others are forgotten with the
+    next one; so frequent words stay, however many rare ones a corpus has. The names of special tokens
+    give their ids, as the library has it, or are ordinary text with ``plain_names``.
+    """
+
+    def __init__(self, vocabulary_json: str, plain_names: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain_names
+        names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: What every special name begins with; texts that hold it are encoded whole.
+        self.sign = None if plain_names or not names else os.path.commonprefix(names)
         # In some vocabularies a blank belongs to the next word, in others it is dropped.
         self.blank = " " if self._library(["a b"]) != self._library(["a  b"]) else ""
         # Whether a token starts a word (with a blank) or ends one.
@@ -44,6 +52,7 @@ class WordEncoder:
         self.edge = np.zeros(max(tokens.values()) + 1, dtype=bool)
         self.edge[[i for t, i in tokens.items() if (t.startswith(mark) if self.blank else t.endswith(mark))]] = True
         self.words: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
         self.tails: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
@@ -63,8 +72,6 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words; None for those that can't be encoded on their own."""
-        if len(self.words) + len(words) > MOST_WORDS:
-            self.words.clear()
         if self.blank:
             odd = {w for w in words if not w or w[0].isspace() or w[-1].isspace()}
             self.words.update(dict.fromkeys(odd))
@@ -87,19 +94,20 @@ class WordEncoder:
         rows = iter(texts)
         while group := list(_take(rows, GROUP_CHARS)):
             split = [text.split(" ") for text in group]
+            if len(self.words) > GENERATION_WORDS:
+                self.older, self.words = self.words, {}
             known = self.words
-            words = set(chain.from_iterable(islice(w, 1, None) for w in split))
-            if new := words.difference(known):
-                if len(known) + len(new) > MOST_WORDS:
-                    new = words  # all will be forgotten
-                self._learn(new)
+            new = set(chain.from_iterable(islice(w, 1, None) for w in split)).difference(known)
+            again = new.intersection(self.older)
+            known.update((w, self.older[w]) for w in again)
+            self._learn(new - again)
             firsts = self._library([w[0] for w in split])
             for text, own, first in zip(group, split, firsts, strict=True):
                 try:
                     ids = first + b"".join(map(known.__getitem__, islice(own, 1, None)))
-                    if self.blank and len(own) > 1 and own[0][-1:].isspace():
+                    if (self.blank and len(own) > 1 and own[0][-1:].isspace()) or (self.sign is not None and self.sign in text):
                         raise TypeError
-                except TypeError:  # a word that can't stand alone
+                except TypeError:  # a word that can't stand alone, or a special name
                     ids = self._library([text])[0]
                 yield np.frombuffer(ids, dtype=np.uint32)
 
@@ -114,6 +122,6 @@ def _take(texts: Iterator[str | None], chars: int) -> Iterator[str]:
 
 
 @cache
-def encoder(vocabulary_json: str) -> WordEncoder:
+def encoder(vocabulary_json: str, plain_names: bool = False) -> WordEncoder:
     """The worker's encoder for a vocabulary."""
-    return WordEncoder(vocabulary_json)
+    return WordEncoder(vocabulary_json, plain_names)
