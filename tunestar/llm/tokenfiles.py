@@ -24,7 +24,7 @@ from tunestar.sources.tables import read_named
 BLOCK_TOKENS = 1 << 20
 
 _IDS = pa.schema([
-    ("part", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
+    ("part", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("counts", pa.binary())])
 _BLOCKS = pa.schema([
     ("part", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.binary()), ("no_id", pa.binary()), ("sizes", pa.binary()),
     ("n", pa.int64()), ("lanes", pa.int32()), *((f, pa.binary()) for f in ("words", "states", "positions", "checksums"))])
@@ -36,39 +36,46 @@ def _ddl(schema: pa.Schema) -> str:
 
 
 def _encode_in_order(docs: DataFrame, vocabulary_json: str, end_id: int) -> DataFrame:
-    """The ids of each text, in order of doc_id; ``start`` counts the ids before it in its part."""
+    """The ids of each text, in order of doc_id; ``start`` counts the ids before it in its part.
+
+    A part ends with a row that has no ids but ``counts``: how often each id occurs in it, as 64-bit integers.
+    """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         part, start = TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
+        total = np.zeros(end_id + 1, dtype="<i8")
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(vocabulary_json).encode(t.as_py() for t in batch.column("text")), strict=True):
                 rows.append({"part": part, "doc_id": doc_id, "start": start, "n_tokens": len(ids) + 1, "ids": ids.tobytes() + end})
                 start += len(ids) + 1
+            total[end_id] += len(rows)
+            own = np.bincount(np.frombuffer(b"".join(r["ids"][:-4] for r in rows), "<u4"), minlength=len(total)).astype("<i8")
+            own[: len(total)] += total
+            total = own
             yield pa.RecordBatch.from_pylist(rows, schema=_IDS)
+        if start:
+            yield pa.RecordBatch.from_pylist([{"part": part, "counts": total.tobytes()}], schema=_IDS)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return ordered.mapInArrow(tokenise, _ddl(_IDS))
 
 
-def _count_ids(tokens: DataFrame) -> DataFrame:
-    """How often each id occurs in the whole corpus."""
+def _count_ids(parts: DataFrame) -> DataFrame:
+    """How often each id occurs in the whole corpus, from the ``counts`` of its parts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, dtype=np.int64)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in batch.column("ids"):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                if len(own) > len(total):
-                    own, total = total, own.astype(np.int64)
-                total[: len(own)] += own
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], names=["id", "count"])
+            for counts in batch.column("counts"):
+                total = np.frombuffer(counts.as_buffer(), "<i8")
+                seen = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], names=["id", "count"])
 
-    return tokens.select("ids").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    counts = parts.filter(F.col("counts").isNotNull()).select("counts")
+    return counts.mapInArrow(add_up, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
 
 
 def _table(frequencies: DataFrame) -> np.ndarray:
@@ -86,11 +93,12 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_json: str, end_id
     A null text is an empty one; rows without id come first; repeated rows are written as often as they occur.
     """
     spark = docs.sparkSession
-    # The ids are needed twice, to count them and to encode them; a written table survives lost executors.
+    # The counts must be complete before the first id is encoded; a written table survives lost executors.
     scratch = run_dir(spark, "token-ids")
     _encode_in_order(docs, vocabulary_json, end_id).write.option("compression", "zstd").parquet(scratch)
-    tokens = spark.read.parquet(scratch)
-    _count_ids(tokens).write.parquet(f"{folder}/frequencies")
+    parts = spark.read.parquet(scratch)
+    tokens = parts.filter(F.col("ids").isNotNull()).drop("counts")
+    _count_ids(parts).write.parquet(f"{folder}/frequencies")
     counts = _table(spark.read.parquet(f"{folder}/frequencies"))
     offsets, before = {}, 0
     for part, size in sorted(map(tuple, tokens.groupBy("part").agg(F.sum("n_tokens")).collect())):  # a row per partition

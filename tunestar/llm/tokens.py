@@ -72,13 +72,16 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words; None for those that can't be encoded on their own."""
+        plain = [w for w in words if w.isalpha()]
+        words = words.difference(plain)
         if self.blank:
             odd = {w for w in words if not w or w[0].isspace() or w[-1].isspace()}
             self.words.update(dict.fromkeys(odd))
             words -= odd
         # Letters and the punctuation after them are never merged, so "word" also serves "word," and "word."
         stems = {w: s for w in words if (s := w.rstrip(PUNCTUATION)) != w and s and s[-1].isalpha()}
-        whole = (words - stems.keys()) | (set(stems.values()) - self.words.keys())
+        self.words.update(zip(plain, self._plain(plain), strict=True))
+        whole = (words - stems.keys()) | set(stems.values()).difference(self.words)
         plain = [w for w in whole if w.isalpha()]
         rest = list(whole.difference(plain))
         self.words.update(zip(plain, self._plain(plain), strict=True))
@@ -98,9 +101,9 @@ class WordEncoder:
                 self.older, self.words = self.words, {}
             known = self.words
             new = set(chain.from_iterable(islice(w, 1, None) for w in split)).difference(known)
-            again = new.intersection(self.older)
-            known.update((w, self.older[w]) for w in again)
-            self._learn(new - again)
+            again = {w: self.older[w] for w in new if w in self.older}
+            known.update(again)
+            self._learn(new.difference(again))
             firsts = self._library([w[0] for w in split])
             for text, own, first in zip(group, split, firsts, strict=True):
                 try:
