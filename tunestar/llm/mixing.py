@@ -14,7 +14,7 @@ from tunestar.session import materialise, prepare
 from tunestar.sources.tables import read_named
 
 #: Equal parts of the random numbers of a source; words are added up part by part, so no task sorts a whole source.
-PARTS = 1 << 16
+PARTS = 1 << 12
 
 
 def cycled_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
