@@ -60,6 +60,49 @@ def test_hourly_refresh_accumulates_slices(spark, inputs, scratch):
     assert spark.table(f"{db}.staging_events").count() == staged
 
 
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_hourly_refresh_after_a_stop_equals_a_clean_run(spark, inputs, scratch, monkeypatch, writes):
+    events, records = inputs
+    early = F.col("file_path") < "log_data/2026/04"
+    runs = [events.filter(early), events.filter(~early)]
+    tables = {}
+    for name in ("clean", "stopped"):
+        db, at = f"star_{name}_{uuid.uuid4().hex[:8]}", os.path.join(scratch, name)
+        for batch in runs:
+            if name == "stopped":
+                done = []
+
+                def stop(*args, write=jobs.replace_load):
+                    done.append(write(*args))
+                    if len(done) == writes:
+                        raise Stopped
+                    return done[-1]
+
+                with monkeypatch.context() as patch, pytest.raises(Stopped):
+                    patch.setattr(jobs, "replace_load", stop)
+                    jobs.refresh_hourly(spark, batch, records, db, at)
+            jobs.refresh_hourly(spark, batch, records, db, at)
+        tables[name] = [_rows(spark.table(f"{db}.{t}")) for t in [*jobs.STAR_ORDER, "staging_events", "staging_songs"]]
+    assert tables["clean"] == tables["stopped"]
+
+
+def test_slices_add_up_to_one_run(spark, inputs, scratch):
+    events, records = inputs
+    sliced, whole = (f"star_{uuid.uuid4().hex[:8]}" for _ in range(2))
+    counts = jobs.refresh_slices(spark, events, records, sliced, os.path.join(scratch, "sliced")).collect()
+    assert len(counts) > 5 and len({r.slice for r in counts}) * 5 == len(counts)
+    for table in jobs.STAR_ORDER:
+        own = [r.row_count for r in sorted(counts, key=lambda r: r.slice) if r.table_name == table]
+        assert own == sorted(own) and own[-1] == spark.table(f"{sliced}.{table}").count()
+    jobs.refresh_hourly(spark, events, records, whole, os.path.join(scratch, "whole"))
+    for table in jobs.STAR_ORDER:
+        assert _rows(spark.table(f"{sliced}.{table}")) == _rows(spark.table(f"{whole}.{table}"))
+
+
 def test_warehouse_rerun_adds_nothing(spark, inputs, scratch):
     events, records = inputs
     out = os.path.join(scratch, "wh")

@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +22,10 @@ from tunestar.operators.dedup import distinct_rows
 from tunestar.operators.ids import assign_ids
 from tunestar.operators.joins import exclude_loaded
 from tunestar.operators.loads import (
-    append_rows, insert_ignore, insert_new, load_with_policy, read_or_empty, upsert,
+    add_rows, append_rows, distinct_new_rows, first_new_rows, load_with_policy, read_or_empty, upsert,
 )
 from tunestar.operators.quality import check_constraints, check_not_empty
-from tunestar.operators.tables import create_namespace, create_tables
+from tunestar.operators.tables import create_namespace, create_tables, replace_load
 from tunestar.plans.catalog import (
     SONG_COLUMNS, dim_artists_distinct, dim_artists_first, dim_songs_distinct,
     dim_songs_first,
@@ -73,19 +75,16 @@ def load_relational(spark: SparkSession, events: DataFrame, records: DataFrame,
     users_path, time_path, fact_path = f"{out}/users", f"{out}/time", f"{out}/songplays"
 
     songs = dim_songs_first(records).withColumn("_o", F.lit(0))
-    load_with_policy(spark, songs_path, SONGS_DDL,
-                     lambda held: insert_ignore(held, songs, ["song_id"], ["_o"]))
+    add_rows(spark, songs_path, SONGS_DDL, lambda held: first_new_rows(held, songs, ["song_id"], ["_o"]))
     artists = dim_artists_first(records).withColumn("_o", F.lit(0))
-    load_with_policy(spark, artists_path, ARTISTS_DDL,
-                     lambda held: insert_ignore(held, artists, ["artist_id"], ["_o"]))
+    add_rows(spark, artists_path, ARTISTS_DDL, lambda held: first_new_rows(held, artists, ["artist_id"], ["_o"]))
 
     batch = listener_rows(events).filter(F.col("user_id").isNotNull())
     load_with_policy(spark, users_path, USERS_DDL,
                      lambda held: upsert(held, batch, ["user_id"], EVENT_ORDER))
 
     times = time_named(distinct_seconds(plays(events)))
-    load_with_policy(spark, time_path, TIME_NAMED_DDL,
-                     lambda held: insert_new(held, times, ["start_time"]))
+    add_rows(spark, time_path, TIME_NAMED_DDL, lambda held: distinct_new_rows(held, times, ["start_time"]))
 
     names = spark.read.parquet(artists_path).select("artist_id", "name")
     catalog = spark.read.parquet(songs_path).join(names, "artist_id", "left")
@@ -125,10 +124,7 @@ def load_warehouse(spark: SparkSession, events: DataFrame, records: DataFrame, o
         ("time", TIME_NUMERIC_DDL, time_numeric(distinct_seconds(staged_events)), ["start_time"]),
     ]
     for name, ddl, batch, key in targets:
-        load_with_policy(
-            spark, f"{out}/{name}", ddl,
-            lambda held, batch=batch, key=key: insert_new(held, batch, key),
-        )
+        add_rows(spark, f"{out}/{name}", ddl, lambda held, batch=batch, key=key: distinct_new_rows(held, batch, key))
     return spark.read.parquet(fact_path)
 
 
@@ -152,8 +148,11 @@ def load_lake(spark: SparkSession, events: DataFrame, records: DataFrame, out: s
     return spark.read.schema(LAKE_FACT_SCHEMA).parquet(f"{out}/songplays")
 
 
-def hashed_fact_from_staging(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """The hourly refresh's fact from staged rows: numeric(18,0) durations compare in whole seconds."""
+def hashed_fact_from_staging(staged_events: DataFrame, staged_songs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The hourly refresh's fact from staged rows: numeric(18,0) durations compare in whole seconds.
+
+    ``keep`` names further columns of the events to carry along.
+    """
     p = staged_events.filter(F.col("page") == "NextSong")
     s = staged_songs.select(
         F.col("title").alias("_title"), F.col("artist_name").alias("_artist"),
@@ -170,6 +169,7 @@ def hashed_fact_from_staging(staged_events: DataFrame, staged_songs: DataFrame)
         F.col("sessionid").alias("session_id"),
         "location",
         F.col("useragent").alias("user_agent"),
+        *keep,
     )
 
 
@@ -207,7 +207,7 @@ def create_star_tables(spark: SparkSession, db: str, events: DataFrame, records:
         ("artists", ARTISTS_DDL), ("time", TIME_NUMERIC_DDL),
         ("staging_events", staging_ddl), ("staging_songs", song_ddl),
     ]
-    create_tables(spark, db, tables, replace=reset)
+    create_tables(spark, db, tables, replace=reset, nested=["songplays", "staging_events", "staging_songs"])
     return tables
 
 
@@ -221,34 +221,48 @@ def list_columns(spark: SparkSession, db: str, tables: list[tuple[str, str]]) ->
 
 def refresh_hourly(spark: SparkSession, events: DataFrame, records: DataFrame, db: str,
                    location: str | None = None) -> DataFrame:
-    """One hourly refresh run: create tables if absent, stage the files not staged before, append
-    the fact (play ids already stored are skipped, so a rerun adds nothing), reload the dimensions
-    from all that was ever staged, gate. Files count as staged once their plays are in the fact."""
+    """One hourly refresh run: create tables if absent, stage the files not loaded before, append
+    their plays to the fact, reload the dimensions from all that was ever staged, gate.
+
+    Staged rows and plays of a run are kept under its load number, and its files are marked as loaded, all at
+    once, when they are complete. A run that follows a stopped one has the same number and replaces what that one left, so
+    no play is lost or stored twice. Files must be complete when they are handed in: later additions to a loaded file are not seen.
+    """
     create_star_tables(spark, db, events, records, location=location)
-    create_tables(spark, db, [("staged_files", "file_path string")], replace=False)
-    known = spark.table(f"{db}.staged_files")
-    events, records = (df.join(known, "file_path", "left_anti") for df in (events, records))
-    files = events.select("file_path").union(records.select("file_path")).distinct().checkpoint()
-    new_events = events_staging(events)
-    new_events.write.insertInto(f"{db}.staging_events")
-    records.select(*[n for n, _ in SONG_FIELDS]).write.insertInto(f"{db}.staging_songs")
-    staged_events = spark.table(f"{db}.staging_events")
-    staged_songs = spark.table(f"{db}.staging_songs")
-
-    fact = hashed_fact_from_staging(new_events, staged_songs)
-    held = spark.table(f"{db}.songplays").select("songplay_id")
-    new = fact.join(held, "songplay_id", "left_anti").select(*FACT_COLUMNS)
-    new.write.insertInto(f"{db}.songplays")
-    files.write.insertInto(f"{db}.staged_files")
-
-    stored_fact = spark.table(f"{db}.songplays")
-    for name, df in refresh_dimensions(staged_events, staged_songs, stored_fact).items():
+    create_tables(spark, db, [("loaded_files", "file_path string, load int")], replace=False)
+    loaded = spark.table(f"{db}.loaded_files")
+    load = 1 + (loaded.agg(F.max("load")).first()[0] or 0)
+    events, records = (df.join(loaded, "file_path", "left_anti") for df in (events, records))
+    files = events.select("file_path").union(records.select("file_path")).distinct()
+    if not files.isEmpty():
+        new_events = replace_load(spark, f"{db}.staging_events", events_staging(events), load)
+        replace_load(spark, f"{db}.staging_songs", records, load)
+        fact = hashed_fact_from_staging(new_events, spark.table(f"{db}.staging_songs"))
+        replace_load(spark, f"{db}.songplays", fact, load)
+        # One file, which is either there or not.
+        files.select("file_path", F.lit(load)).coalesce(1).write.insertInto(f"{db}.loaded_files")
+
+    dimensions = refresh_dimensions(*(spark.table(f"{db}.{t}") for t in ("staging_events", "staging_songs", "songplays")))
+    for name, df in dimensions.items():
         # The dimensions read staging, not themselves; replacing them in place is safe.
         df.write.insertInto(f"{db}.{name}", overwrite=True)
     check_not_empty(spark, [(t, spark.table(f"{db}.{t}")) for t in STAR_ORDER])
     return spark.table(f"{db}.songplays")
 
 
+def refresh_slices(spark: SparkSession, events: DataFrame, records: DataFrame, db: str, location: str | None = None) -> DataFrame:
+    """Run the hourly refresh once per month of log files, oldest first, and report each table's row count after each run.
+
+    Log files carry their month in their name. Columns: slice, table_name, row_count.
+    """
+    month = F.regexp_extract("file_path", r"(\d{4}-\d{2})-\d{2}", 1)
+    counts = []
+    for (name,) in events.select(month.alias("slice")).distinct().orderBy("slice").collect():
+        refresh_hourly(spark, events.filter(month == name), records, db, location)
+        counts += [(name, t, spark.table(f"{db}.{t}").count()) for t in STAR_ORDER]
+    return spark.createDataFrame(counts, "slice string, table_name string, row_count bigint")
+
+
 def star_gate_report(spark: SparkSession, events: DataFrame, records: DataFrame) -> DataFrame:
     """Counts of the five star tables as the hourly refresh builds them; fails on an empty one."""
     staged_events = events_staging(events)
@@ -315,6 +329,10 @@ def run_star_hourly_refresh(spark, root):
     return refresh_hourly(spark, events, records, _database("star"), run_dir(spark, "star-refresh"))
 
 
+def run_star_refresh_successive_slices(spark, root):
+    return refresh_slices(spark, *_inputs(spark, root), _database("star"), run_dir(spark, "star-slices"))
+
+
 def run_star_tables_create(spark, root):
     events, records = _inputs(spark, root)
     db = "star_tables"  # the same one each time: what an earlier run left is dropped

@@ -5,28 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.operators.loads import insert_ignore, insert_new, load_dimension, rewrite, split_null_keys, upsert
+from tunestar.operators.loads import (
+    append_rows, distinct_new_rows, first_new_rows, load_dimension, rewrite, split_null_keys, upsert,
+)
 from tunestar.plans.events import EVENT_ORDER
 from tunestar.plans.users import USER_COLUMNS, dim_users_distinct, listener_rows
 from tunestar.session import prepare, run_dir
 from tunestar.sources import read_named
 
-POLICIES = {
-    "insert_ignore": lambda target, batch: insert_ignore(target, batch, ["user_id"], EVENT_ORDER),
-    "upsert": lambda target, batch: upsert(target, batch, ["user_id"], EVENT_ORDER),
-    "insert_new": lambda target, batch: insert_new(target, batch, ["user_id"]),
+# Which rows of a batch the insert policies add; stored rows stay as they are.
+INSERTS = {
+    "insert_ignore": lambda target, batch: first_new_rows(target, batch, ["user_id"], EVENT_ORDER),
+    "insert_new": lambda target, batch: distinct_new_rows(target, batch, ["user_id"]),
 }
 
 
 def load_users(spark: SparkSession, events: DataFrame, path: str, policy: str) -> DataFrame:
-    """Load one listener row per play into the users table at ``path`` and rewrite it in place.
+    """Load one listener row per play into the users table at ``path``: inserts append to it, an upsert rewrites it.
 
     Rows without a listener id are written to ``<path>_rejects`` and never stored.
     """
     batch, rejects = split_null_keys(listener_rows(events), ["user_id"])
     rejects.write.mode("append").parquet(f"{path}_rejects")
     target = spark.read.parquet(path)
-    rewrite(POLICIES[policy](target, batch), path)
+    if policy == "upsert":
+        rewrite(upsert(target, batch, ["user_id"], EVENT_ORDER), path)
+    else:
+        append_rows(INSERTS[policy](target, batch), path)
     return spark.read.parquet(path)
 
 
