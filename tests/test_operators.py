@@ -156,9 +156,15 @@ def test_constraint_counts(spark):
                    ("d", "ref", "unique"): 2, ("f", "ref", "references"): 1}
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("few", [0, 40, 1 << 20])
+def test_components_of_a_long_chain(spark, monkeypatch, few):
+    from tunestar.operators import graph
     from tunestar.operators.graph import connected_components
 
+    monkeypatch.setattr(graph, "FEW_EDGES", few)
+    named = spark.createDataFrame([("b", "x"), ("a", "x"), ("c", "y"), ("b", "y"), ("d", "z"), ("e", None)], "node string, token string")
+    got = {r.node: r.label for r in connected_components(named.select("node"), named).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e"}
     nodes = spark.range(300).select(F.col("id").alias("node"))
     links = nodes.select("node", F.explode(F.array("node", F.col("node") + 1)).alias("token"))
     assert [tuple(r) for r in connected_components(nodes, links).groupBy("label").count().collect()] == [(0, 300)]
