@@ -24,6 +24,8 @@ from tunestar.sources.tables import read_named
 
 #: For texts without letters.
 UNKNOWN = "und"
+#: Tasks that add up the vectors of the labelled sample; each returns a vector per language.
+LEARNING_TASKS = 8
 #: For texts with letters when no language was learned.
 UNLEARNED = "mis"
 DIMENSIONS = 1024
@@ -97,7 +99,8 @@ def learn_prototypes(
     picked = F.lit(False)
     for lang, rows in usable.groupBy("lang").count().toLocalIterator():
         picked = picked | ((F.col("lang") == lang) & (place < sample_per_language / rows))
-    sample = usable.filter(picked).select("lang", "text")
+    # The sample is small, however many partitions the documents have.
+    sample = usable.filter(picked).select("lang", "text").repartition(LEARNING_TASKS)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -114,7 +117,7 @@ def learn_prototypes(
             yield pa.RecordBatch.from_pydict({"lang": list(totals), "total": [v.tolist() for v in totals.values()]})
 
     prototypes: dict[str, np.ndarray] = {}
-    for lang, total in sample.mapInArrow(sums, "lang string, total array<double>").toLocalIterator():
+    for lang, total in sample.mapInArrow(sums, "lang string, total array<double>").collect():
         prototypes[lang] = prototypes.get(lang, 0) + np.array(total)
     return {k: v / n for k, v in sorted(prototypes.items()) if (n := np.linalg.norm(v)) > 0}
 
