@@ -68,11 +68,16 @@ def _count_ids(parts: DataFrame) -> DataFrame:
     """How often each id occurs in the whole corpus, from the ``counts`` of its parts."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for counts in batch.column("counts"):
-                total = np.frombuffer(counts.as_buffer(), "<i8")
-                seen = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], names=["id", "count"])
+                own = np.frombuffer(counts.as_buffer(), "<i8").copy()
+                if len(own) < len(total):
+                    own, total = total, own
+                own[: len(total)] += total
+                total = own
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], names=["id", "count"])
 
     counts = parts.filter(F.col("counts").isNotNull()).select("counts")
     return counts.mapInArrow(add_up, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
