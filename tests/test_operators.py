@@ -13,7 +13,9 @@ from tunestar.operators.ids import assign_ids
 from tunestar.operators.joins import join_on_title, join_on_track, not_in, resolve_first_match
 from tunestar.operators.loads import insert_ignore, insert_new, upsert
 from tunestar.operators.ordered import hour_bucket, previous_in_order, running_max_in_order
-from tunestar.operators.quality import EmptyTableError, check_constraints, check_not_empty
+from tunestar.operators.quality import EmptyTableError, check_constraints, check_not_empty, split_rejects
+from tunestar.operators.rows import preview, sort_within_files, union_batches
+from tunestar.operators.tables import create_namespace, create_tables, drop_tables
 
 SONGS = [
     ("SO1", "Alpha", "AR1", "Ann", 200.25),
@@ -156,6 +158,39 @@ def test_constraint_counts(spark):
                    ("d", "ref", "unique"): 2, ("f", "ref", "references"): 1}
 
 
+def test_batches_are_joined_by_name_and_previewed_in_order(spark):
+    a = spark.createDataFrame([(2, "b"), (1, "a")], "n int, t string")
+    both = union_batches(a, a.select("t", "n"), spark.createDataFrame([(None, "c")], "n int, t string"))
+    assert rows(both.filter("n IS NOT NULL")) == [(1, "a"), (1, "a"), (2, "b"), (2, "b")] and both.count() == 5
+    assert [tuple(r) for r in preview(both, 3, ["n", "t"]).collect()] == [(None, "c"), (1, "a"), (1, "a")]
+    assert preview(both, 2).count() == 2
+
+
+def test_files_are_sorted_one_by_one(spark, scratch):
+    sort_within_files(spark.range(100).withColumn("back", -F.col("id")).repartition(3), "back").write.parquet(scratch + "/t")
+    files = spark.read.parquet(scratch + "/t").groupBy(F.input_file_name()).agg(F.collect_list("back").alias("back")).collect()
+    assert len(files) == 3 and all(f.back == sorted(f.back) for f in files)
+
+
+def test_dropped_tables_are_gone(spark):
+    create_namespace(spark, "drop_test", reset=True)
+    create_tables(spark, "drop_test", [("kept", "a int"), ("gone", "a int")])
+    drop_tables(spark, "drop_test", ["gone", "never_made"])
+    assert [t.name for t in spark.catalog.listTables("drop_test")] == ["kept"]
+    create_namespace(spark, "drop_test", reset=True)
+
+
+def test_rejects_keep_every_row(spark):
+    accepted, rejected = split_rejects(spark.createDataFrame([(1, None), (1, None), (2, "bad")], "a int, reason string"))
+    assert rows(accepted) == [(1,), (1,)] and rows(rejected) == [(2, "bad")]
+
+
+def test_missing_references_are_counted_by_row(spark):
+    child = spark.createDataFrame([("hot",)] * 50 + [("ok",), (None,)], "ref string")
+    got = check_constraints({"c": child, "p": spark.createDataFrame([("ok",)], "ref string")}, references=[("c", "ref", "p", "ref")])
+    assert got.first()["violations"] == 50
+
+
 @pytest.mark.parametrize("few", [0, 40, 1 << 20])
 def test_components_of_a_long_chain(spark, monkeypatch, few):
     from tunestar.operators import graph

@@ -52,7 +52,3 @@ def last_per_key(
 ) -> DataFrame:
     """One row per key: the last in ``order_by``; the net effect of ordered upserts."""
     return _pick(df, key, order_by, nulls_last, F.max_by)
-
-
-def row_count(df: DataFrame) -> int:
-    return df.count()

@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 from tunestar.operators.dedup import first_per_key
 
 
+def derived_key(df: DataFrame, column: str) -> Column:
+    """The text column ``column`` of an aggregate, as a key to join it on.
+
+    Spark reuses an aggregate's shuffle for a join on its own keys, and then can't split the
+    rows that meet a frequent one. Under an equal but computed key the aggregate, one row
+    a key, is shuffled anew, and skewed partitions of the other side are split.
+    """
+    return F.concat(df[column], F.lit(""))
+
+
 def _rounded(c: Column, scale: int | None) -> Column:
     if scale is None:
         return c
@@ -78,8 +88,7 @@ def resolve_first_match(plays: DataFrame, tracks: DataFrame) -> DataFrame:
         ["song_id"],
     )
     best = best.select(
-        # Joined under a derived key, the aggregate is shuffled anew, which lets Spark split a hit song's plays.
-        F.concat("title", F.lit("")).alias("_title"),
+        derived_key(best, "title").alias("_title"),
         F.col("name").alias("_name"),
         F.col("duration").alias("_duration"),
         "song_id",

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.operators.rows import union_batches
+
 
 class EmptyTableError(ValueError):
     """Raised by the non-empty gate, naming the first empty table and every table's row count."""
@@ -20,10 +22,7 @@ def row_counts(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]]) ->
         )
         for i, (name, df) in enumerate(tables)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches(*parts)
 
 
 def check_not_empty(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
@@ -72,17 +71,14 @@ def check_constraints(
         )
         parts.append(_one(t, c, "unique", dup))
     for t, c, rt, rc in references:
-        child = tables[t].select(F.col(c).alias("_v")).filter(F.col("_v").isNotNull())
+        # Counted first, a frequent value is a single row of the join.
+        child = tables[t].filter(F.col(c).isNotNull()).groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("n"))
         parent = tables[rt].select(F.col(rc).alias("_p")).filter(F.col("_p").isNotNull()).distinct()
         orphans = child.join(parent, child["_v"] == parent["_p"], "left_anti")
-        parts.append(_one(t, c, "references", orphans.agg(F.count(F.lit(1)).alias("v"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(_one(t, c, "references", orphans.agg(F.sum("n").alias("v"))))
+    return union_batches(*parts)
 
 
-def split_rejects(df: DataFrame, reason) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows (reason null) and rejected rows with their reason; no row is lost."""
-    tagged = df.withColumn("reason", reason)
+def split_rejects(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows (``reason`` null), and rejected rows with their ``reason``; no row is lost."""
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())

@@ -1,77 +1,28 @@
-"""Mergeable summaries: distinct-count sketches and frequent-item counters.
-
-Heavy hitters use the Misra-Gries summary: each Spark partition keeps at most
-``k`` counters over its Arrow batches (pandas inside the task), the partition
-summaries are merged by key, and the merged summary is pruned back to ``k``
-counters. Every estimate undercounts by at most N / (k + 1), so with ``k`` =
-ceil(1 / error) - 1 no pair reaching ``support`` is missed and no pair below
-``support - error`` is reported. Memory per task is O(k), independent of N.
-"""
+"""Frequent values from a bounded, mergeable summary."""
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunestar.session import ship_package
-
-_TOTAL = "_total"
-
-
-def _prune(counters: dict, k: int) -> dict:
-    """Keep the k largest counters after subtracting the (k+1)-th largest from all."""
-    if len(counters) <= k:
-        return counters
-    cut = heapq.nlargest(k + 1, counters.values())[-1]
-    return {key: c - cut for key, c in counters.items() if c > cut}
-
-
-def _summaries(columns: Sequence[str], k: int):
-    cols = list(columns)
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            keys = batch[cols].astype(object).where(batch[cols].notna(), None)
-            for key, n in Counter(map(tuple, keys.itertuples(index=False, name=None))).items():
-                counters[key] = counters.get(key, 0) + n
-            counters = _prune(counters, k)
-        rows = [(*key, c, False) for key, c in counters.items()]
-        rows.append((*([None] * len(cols)), total, True))
-        yield pd.DataFrame(rows, columns=cols + ["count", _TOTAL])
-
-    return summarise
-
 
 def heavy_hitters(df: DataFrame, columns: Sequence[str], support: float, error: float) -> DataFrame:
-    """Value tuples of ``columns`` whose estimated count reaches ``(support - error) * N``.
+    """Values of ``columns`` that make up at least ``support`` of the N rows, with ``count`` within ``error * N`` of the true one.
 
-    Returns the key columns plus ``count``, a lower bound within ``error * N`` of
-    the exact count. Nulls form their own group. Only two scalars reach the
-    driver: N and the (k+1)-th largest merged counter.
+    None below ``support - error`` is returned. Nulls are values of their own. Every task keeps a summary
+    whose size depends on ``error`` alone, and the summaries are merged.
     """
-    ship_package(df.sparkSession)
-    k = max(1, math.ceil(1.0 / error) - 1)
-    key_fields = [df.schema[c] for c in columns]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in key_fields]
-        + [T.StructField("count", T.LongType()), T.StructField(_TOTAL, T.BooleanType())]
-    )
-    partial = df.select(*columns).mapInPandas(_summaries(columns, k), schema).checkpoint(eager=True)
-    total = partial.filter(F.col(_TOTAL)).agg(F.sum("count")).first()[0] or 0
-    merged = partial.filter(~F.col(_TOTAL)).groupBy(*columns).agg(F.sum("count").alias("count"))
-    # Merged summaries hold up to (partitions * k) counters; subtracting the
-    # (k+1)-th largest restores the single-summary error bound.
-    top = merged.orderBy(F.col("count").desc()).limit(k + 1).select("count").collect()
-    cut = top[k]["count"] if len(top) > k else 0
-    estimates = merged.select(*columns, (F.col("count") - F.lit(cut)).alias("count"))
-    return estimates.filter(F.col("count") >= F.lit((support - error) * total))
+    # The summary counts simple values, so those of several columns become one text, in which nulls are left out.
+    value = F.to_json(F.struct(*columns))
+    shape = T.StructType([df.schema[c] for c in columns])
+    # It errs by at most 3.5 / tracked of all rows; nothing can be returned twice as often as support allows.
+    tracked = math.ceil(7 / error)
+    most = min(tracked, math.ceil(1 / (support - error)) + 1)
+    found = df.select(value.alias("_value")).agg(
+        F.expr(f"approx_top_k(_value, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_rows"))
+    top = found.select("_rows", F.inline("_top").alias("_value", "count")).filter(F.col("count") >= F.lit(support - error / 2) * F.col("_rows"))
+    return top.select(F.from_json("_value", shape).alias("_v"), "count").select("_v.*", "count")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions import millis_to_second, play_hash_id, user_id_of, weekday_number
 from tunestar.operators.dedup import distinct_rows
-from tunestar.operators.joins import exclude_loaded, join_on_title, join_on_track, resolve_first_match
+from tunestar.operators.joins import derived_key, exclude_loaded, join_on_title, join_on_track, resolve_first_match
 from tunestar.plans.catalog import SONG_COLUMNS, dim_artists_first, dim_songs_first
 from tunestar.plans.events import one_per_event, plays
 from tunestar.plans.users import dim_users_latest
@@ -96,15 +96,17 @@ def lake_fact_rows(events: DataFrame, records: DataFrame) -> DataFrame:
 def plays_wide_view(events: DataFrame, records: DataFrame) -> DataFrame:
     """The hashed fact with listener names, song title, artist name, hour and weekday attached."""
     fact = fact_plays_hashed(events, records)
-    users = dim_users_latest(events).select("user_id", "first_name", "last_name")
-    songs = dim_songs_first(records).select("song_id", "title")
-    artists = dim_artists_first(records).select("artist_id", F.col("name").alias("artist_name"))
+    users, songs, artists = dim_users_latest(events), dim_songs_first(records), dim_artists_first(records)
+    # A few listeners, songs and artists, or none at all, can make up much of the fact.
+    users = users.select(F.col("user_id").cast("long").alias("_user"), "first_name", "last_name")
+    songs = songs.select(derived_key(songs, "song_id").alias("_song"), "title")
+    artists = artists.select(derived_key(artists, "artist_id").alias("_artist"), F.col("name").alias("artist_name"))
     # The time dimension holds every fact second, so its hour and weekday are
     # those of start_time itself; deriving them in place saves a join.
     return (
-        fact.join(users, "user_id", "left")
-        .join(songs, "song_id", "left")
-        .join(artists, "artist_id", "left")
+        fact.join(users, F.col("user_id").cast("long") == F.col("_user"), "left")
+        .join(songs, F.col("song_id") == F.col("_song"), "left")
+        .join(artists, F.col("artist_id") == F.col("_artist"), "left")
         .select(
             *FACT_COLUMNS, "first_name", "last_name", "title", "artist_name",
             F.hour("start_time").alias("hour"), weekday_number("start_time").alias("weekday"),

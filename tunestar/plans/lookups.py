@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions import decimal_text_ok, int_text, int_text_ok
 from tunestar.operators.dedup import last_per_key
+from tunestar.operators.quality import row_counts, split_rejects
 from tunestar.schemas import COMPACT_COLUMNS, COMPACT_SCHEMA
 from tunestar.session import prepare, run_dir
 from tunestar.sinks.writers import write_csv_quoted, write_lookup
@@ -159,25 +160,17 @@ LOOKUPS = {
 
 
 def build_lookup(spark: SparkSession, rows: DataFrame, name: str, out: str) -> DataFrame:
-    """Write lookup ``name`` (clustered by its keys) and its rejects under ``out``; return the table."""
+    """Write lookup ``name`` (bucketed by its key) and its rejects under ``out``; return the table."""
     build, pk, ck = LOOKUPS[name]
     table, rejects = build(rows)
-    write_lookup(table, f"{out}/{name}", pk, ck)
     rejects.write.mode("overwrite").parquet(f"{out}/{name}_rejects")
-    return spark.read.parquet(f"{out}/{name}")
+    return write_lookup(table, f"{out}/{name}", pk, ck)
 
 
 def load_lookup_tables(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
     """Write the compact CSV and the three lookup tables; return each table's row count."""
-    write_csv_quoted(compact_events(rows), f"{out}/event_datafile_new")
-    counts = None
-    for name in LOOKUPS:
-        table = build_lookup(spark, rows, name, out)
-        c = table.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    write_csv_quoted(compact_events(rows), f"{out}/compact_events")
+    return row_counts(spark, [(name, build_lookup(spark, rows, name, out)) for name in LOOKUPS]).drop("_order")
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
@@ -202,8 +195,9 @@ def run_csv_events_rejects(spark, root):
     rows = _rows(spark, root)
     tagged = csv_events_rejects(compact_events(rows))
     out = run_dir(spark, "csv-events-rejects")
-    tagged.filter(F.col("reason").isNull()).drop("reason").write.parquet(out + "/accepted")
-    tagged.filter(F.col("reason").isNotNull()).write.parquet(out + "/rejected")
+    accepted, rejected = split_rejects(tagged)
+    accepted.write.parquet(out + "/accepted")
+    rejected.write.parquet(out + "/rejected")
     return tagged
 
 

@@ -142,15 +142,13 @@ def late_events_by_file(events: DataFrame) -> DataFrame:
 def unmatched_plays_report(events: DataFrame, records: DataFrame) -> DataFrame:
     """Reported (song, artist) pairs of plays the catalog lacks, by play count."""
     catalog = records.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a")).distinct()
-    p = plays(events).select("song", "artist", "ts", "userId")
-    missing = p.join(
-        catalog, (p["song"] == catalog["_t"]) & (p["artist"] == catalog["_a"]), "left_anti"
-    )
-    return missing.groupBy("song", "artist").agg(
+    # Grouped first, a hit song is a single row of the join.
+    pairs = plays(events).groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct(F.trim("userId")).alias("listeners"),
         F.min("ts").alias("first_ts"),
     )
+    return pairs.join(catalog, (pairs["song"] == catalog["_t"]) & (pairs["artist"] == catalog["_a"]), "left_anti")
 
 
 def batch_users_not_in_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
