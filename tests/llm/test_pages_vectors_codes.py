@@ -64,6 +64,14 @@ def test_neighbours_match_brute_force(spark):
         assert [v for v, _ in found] == order and np.allclose([s for _, s in found], far[order], atol=1e-12)
 
 
+def test_neighbours_of_very_large_components(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 30)] + [(100, [1e160, 1.0]), (101, [1.5e300, -1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table.filter("vec_id IN (3, 100)"), table, k=3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in got] == [
+        (3, 2, 1.0), (3, 4, 1.0), (3, 1, 2.0), *((100, i, math.inf) for i in (1, 2, 3))]
+
+
 @pytest.mark.parametrize("size", [0, 1, 31, 5000, ans.LANES * ans.CHECKPOINT + 77])
 def test_entropy_coder_round_trip(size):
     symbols = np.minimum(np.random.default_rng(size).pareto(1, size) * 9, 40_000).astype(np.uint32)

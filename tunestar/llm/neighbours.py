@@ -58,13 +58,14 @@ def _unpack(block: dict, dim: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(block["ids"], np.int64), np.frombuffer(block["values"], np.float64).reshape(-1, dim)
 
 
-def _quantised(x: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+def _quantised(x: np.ndarray) -> tuple[np.ndarray, np.float64, np.ndarray]:
     """int8 codes, their scale, and each row's distance from its code."""
-    scale = float(np.abs(x).max()) / 127 or 1.0
-    codes = np.rint(x / scale).astype(np.int8)
+    scale = np.abs(x).max() / 127 or np.float64(1)
+    codes = np.clip(np.rint(x / scale), -127, 127).astype(np.int8)
     return codes, scale, np.sqrt(((x - codes * scale) ** 2).sum(axis=1))
 
 
+@np.errstate(over="ignore", invalid="ignore")
 def nearest_in_tile(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> Iterator[tuple[int, list[tuple[float, int]]]]:
@@ -72,7 +73,8 @@ def nearest_in_tile(
 
     Distances between int8 codes miss the true ones by at most the two quantisation
     errors. A vector whose lower bound exceeds the k-th smallest upper bound is
-    out; the distances of the others are computed from the original components.
+    out; the distances of the others are computed from the original components. Where squares of
+    large components overflow, there is no bound, and the vector stays in.
     """
     ids, once = np.unique(ids, return_index=True)
     vectors = vectors[once]
@@ -88,6 +90,8 @@ def nearest_in_tile(
     )
     distance = np.sqrt(np.maximum(squares, 0))
     error = a_error[:, None] + b_error[None, :] + 1e-6 * (distance + a_scale + b_scale)
+    unbounded = ~np.isfinite(distance + error)
+    distance[unbounded], error[unbounded] = 0, np.inf
     # k + 1, because the query itself may be among the vectors.
     bound = np.partition(distance + error, min(k, len(ids) - 1), axis=1)[:, min(k, len(ids) - 1)]
     for i, query_id in enumerate(query_ids):

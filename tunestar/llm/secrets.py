@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,11 +36,15 @@ WINDOW = 20
 #: Bits per character that a window must exceed, by the characters the string is made of.
 HEX_BITS = 3.0
 BASE64_BITS = 3.7
-#: Strings that look random but are none: words, possibly joined, plain numbers and placeholders.
+#: A word within a string of letters: capitals start words, and few words are shorter than three letters.
+WORD = (
+    r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+[a-z]*+|(?:An|As|At|By|Do|Go|Id|If|In|Is|It|My|No|Of|On|Or|To|Up|Us|We)"
+    r"|(?<![A-Za-z])(?:[A-Za-z]{1,3}+(?![A-Za-z])|[a-z](?=[A-Z])))"
+)
+#: Strings that look random but are none: words, possibly joined, plain numbers and placeholders. No word has seven consonants in a row.
 ALLOWED = (
-    r"[A-Za-z]+",
     r"[0-9+=_-]+",
-    r"[A-Za-z]+(?:[-_/=+]+[A-Za-z]+)*[-_/=+]*[0-9]{0,4}",
+    rf"(?!(?i:.*[bcdfghjklmnpqrstvwxz]{{7}}))(?:{WORD}[-_/=+]*+)++[0-9]{{0,4}}",
     r"(?i:.*(?:example|placeholder|changeme|dummy|xxxx|0123456789|abcdefgh).*)",
 )
 
@@ -52,6 +57,22 @@ class Span(NamedTuple):
     end: int
 
 
+class _Place:
+    """How far a text's spans of one kind, which are in order, lie behind the strings looked at."""
+
+    def __init__(self) -> None:
+        self.first = 0
+
+    def overlapping(self, spans: list[Span], start: int, end: int) -> Iterator[Span]:
+        """The spans that overlap ``start`` to ``end``; later calls have a later start."""
+        while self.first < len(spans) and spans[self.first].end <= start:
+            self.first += 1
+        at = self.first
+        while at < len(spans) and spans[at].start < end:
+            yield spans[at]
+            at += 1
+
+
 def highest_entropy(value: str, window: int = WINDOW) -> float:
     """Largest Shannon entropy, in bits per character, of any ``window`` consecutive characters.
 
@@ -73,9 +94,9 @@ def highest_entropy(value: str, window: int = WINDOW) -> float:
 
 
 def _uncovered(text: str, start: int, end: int, spans: list[Span]) -> list[tuple[int, int]]:
-    """The parts of ``text[start:end]`` outside all spans, each without the character that joins it to one."""
+    """The parts of ``text[start:end]`` outside all spans, which overlap it, each without the character that joins it to one."""
     parts, at = [], start
-    for span in sorted(s for s in spans if s.start < end and start < s.end):
+    for span in sorted(spans):
         if at < span.start:
             parts.append((at, span.start - (text[span.start - 1] in JOINTS)))
         if at < span.end:
@@ -94,16 +115,19 @@ def find_secrets(text: str | None, allowed: re.Pattern = re.compile("|".join(ALL
     """
     if not text:
         return []
-    spans = []
+    assigned: list[Span] = []
     lowered = text.encode("utf-8", "surrogatepass").lower()
     if any(word in lowered for word in KEYWORDS):
-        spans += [Span(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if len(m[1]) >= 8]
-    spans += [Span(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 16]
+        assigned = [Span(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if len(m[1]) >= 8]
+    keys = [Span(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 16]
+    spans = assigned + keys
+    known = [(assigned, _Place()), (keys, _Place())]
     for run in CANDIDATE.finditer(text):
         value, at = run[0], run.start()
         hex_runs = [Span(at + m.start(), 2, at + m.end()) for m in HEX_RUN.finditer(value)]
         spans += hex_runs
-        for start, end in _uncovered(text, at, run.end(), spans):
+        inside = hex_runs + [s for found, place in known for s in place.overlapping(found, at, run.end())]
+        for start, end in _uncovered(text, at, run.end(), inside):
             part = text[start:end]
             if len(part) < WINDOW or allowed.fullmatch(part) or allowed.fullmatch(part.lstrip(JOINTS)):
                 continue
