@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -37,6 +38,30 @@ def test_text_is_told_from_furniture(page):
     assert pages.extract_text(f"<body>{page.format(LONG)}</body>") == LONG
 
 
+@pytest.mark.parametrize("name", ["sidebar-left", "comment-list", "ad-slot", "newsletter-signup", "main-nav"])
+def test_blocks_with_longer_names_go(name):
+    block = f'<div class="{name}"><p>{LONG[::-1]}</p></div>'
+    text = f"<p>{LONG}</p><p>{LONG}</p>"
+    assert pages.extract_text(f"<article>{text}{block}</article>") == f"{LONG}\n{LONG}"
+    assert pages.extract_text(f'{text}{block}<div id="cookie-banner-wrap">{LONG}</div>') == f"{LONG}\n{LONG}"
+
+
+def test_comments_marked_as_articles_go():
+    comment = f"<p>{LONG[::-1]}</p>" * 3
+    for page in ('<article><p>{0}</article><section id="comments"><article>{1}</article></section>',
+                 '<article><p>{0}</article><article class="comment">{1}</article>',
+                 '<article><p>{0}<div class="comment-list"><article>{1}</article></div></article>'):
+        assert pages.extract_text(page.format(LONG, comment)) == LONG
+    code = 'x = 1 <span class="comment"># one</span>'
+    assert pages.extract_text(f"<article><p>{LONG}</p><pre>{code}</pre></article>") == f"{LONG}\nx = 1 # one"
+
+
+def test_open_elements_are_not_visited_again():
+    start = time.process_time()
+    assert pages.extract_text(f"<article><p>{LONG}</article>" + '<div class="ad"><p>Buy' * 20_000 + "</p>" * 20_000).startswith(LONG)
+    assert time.process_time() - start < 5
+
+
 def test_every_dense_stretch_is_kept():
     assert pages.extract_text(f"<article>{LONG}</article><p>x</p><article>Short one</article>") == f"{LONG}\nShort one"
     verse = ["Oh", "so", "it", "is", *[LONG] * 3, "a", "b", "c", "d"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import groupby
@@ -34,6 +35,15 @@ MARKS = frozenset(
     "nav-menu navbar navigation newsletter notice notices popup promo promotion related related-posts respond search share "
     "share-buttons sharing sidebar signup site-footer site-header social social-share sponsor sponsored subscribe toolbar".split()
 )
+#: Those of them that also mark a block as furniture where they are a part of a longer name, as in "sidebar-left".
+PART_MARKS = frozenset(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments cookie cookies disqus gdpr menu nav navbar "
+    "navigation newsletter popup promo sidebar signup sponsor sponsored subscribe".split()
+)
+#: Parts of a name that turn its meaning, as in "no-sidebar" and "tag-ads".
+TURNS = frozenset("category has hide is no non tag topic with without".split())
+#: Marks of reader comments. Articles among these are comments as well.
+COMMENT_MARKS = frozenset("comment comments disqus disqus_thread respond".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose lines count as text however short they are.
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
@@ -56,7 +66,8 @@ class Region:
 
     tag: str
     parent: int
-    depth: int = 1  # open elements of its name, itself included
+    level: int = 0  # open elements of its name, itself included
+    comment: bool = False  # it holds reader comments
     chars: int = 0
     has_article: bool = False
 
@@ -74,6 +85,8 @@ class _Lines(HTMLParser):
         self.articles = self.mains = self.number = 0
         self.regions = [Region("", 0)]
         self.open: list[int] = []
+        self.levels: Counter[str] = Counter()  # open elements of each name
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` the regions of each name are
         self.skipped, self.depth = "", 0  # the silent element being skipped, and how many of its name are open
 
     def updatepos(self, i: int, j: int) -> int:
@@ -89,19 +102,33 @@ class _Lines(HTMLParser):
             self.lines += [Line("", 0, article, region)] * min(self.breaks - 3, WINDOW)
             weight = max(0, len(text) - self.linked) + DIVE * self.prose
             self.lines.append(Line(text, weight if self.linked < len(text) else 0, article, region))
-            for number in self.open:
-                self.regions[number].chars += len(text)
+            self.regions[region].chars += len(text)
             self.breaks = 1
         self.parts.clear()
         self.linked = 0
 
-    def is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in FURNITURE or (tag == "header" and not self.articles):
-            return True
-        if not attrs or tag in ("html", "body", "main"):
-            return False
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()}
-        return any(k == "hidden" for k, _ in attrs) or not names.isdisjoint(MARKS)
+    def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """What marks an element as furniture; nothing if it is none."""
+        found = {tag} if tag in FURNITURE or (tag == "header" and not self.articles) else set()
+        if attrs and tag not in ("html", "body", "main"):
+            names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()}
+            found |= names & MARKS
+            if tag in BLOCKS and tag != "article":
+                for name in names:
+                    parts = set(name.replace("_", "-").split("-"))
+                    if parts.isdisjoint(TURNS):
+                        found |= parts & PART_MARKS
+            elif tag != "article":
+                found -= COMMENT_MARKS  # in a line, it is a comment in program code
+            if any(k == "hidden" for k, _ in attrs):
+                found.add("hidden")
+        return found
+
+    def close_regions(self, at: int) -> None:
+        """Close the open regions from the one at place ``at`` on."""
+        for number in self.open[at:]:
+            self.places[self.regions[number].tag].pop()
+        del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
@@ -120,28 +147,28 @@ class _Lines(HTMLParser):
         if tag in SILENT:
             self.skipped, self.depth = tag, 1
             return
-        for number in self.open:
-            self.regions[number].depth += self.regions[number].tag == tag
-        furniture = self.is_furniture(tag, attrs)
+        self.levels[tag] += 1
+        furniture = self.marks(tag, attrs)
         if furniture or tag in BLOCKS:
             self.end_line()
             self.prose, self.links = tag in PROSE, 0
         if tag in ("article", "main"):
             while self.open and self.regions[self.open[-1]].tag in ("header", "nav"):
-                self.open.pop()  # it was never closed
+                self.close_regions(len(self.open) - 1)  # it was never closed
+        around = self.open[-1] if self.open else 0
         if furniture:
-            self.regions.append(Region(tag, self.open[-1] if self.open else 0))
+            comment = self.regions[around].comment or not furniture.isdisjoint(COMMENT_MARKS)
+            self.regions.append(Region(tag, around, self.levels[tag], comment))
+            self.places[tag].append(len(self.open))
             self.open.append(len(self.regions) - 1)
         if tag == "article":
-            if not self.articles:  # an article within another is a comment on it
+            if not self.articles:
                 self.number += 1
-                for number in self.open:
-                    self.regions[number].has_article = True
+                self.regions[around].has_article |= not furniture and not self.regions[around].comment
             self.articles += 1
         elif tag == "main":
             self.mains += 1
-            for number in self.open:
-                self.regions[number].has_article = True
+            self.regions[around].has_article = True
         elif tag == "a":
             self.links = 1
         elif tag in ("td", "th"):
@@ -155,15 +182,15 @@ class _Lines(HTMLParser):
             return
         if tag == "a":
             self.links = 0
-        closed = [i for i, number in enumerate(self.open) if self.regions[number].tag == tag or tag in ("body", "html")]
-        if tag in BLOCKS or closed:
+        places = self.places[tag]
+        if tag in BLOCKS or places:
             self.end_line()
             self.prose = False
-        for i in closed:
-            self.regions[self.open[i]].depth -= 1
-            if not self.regions[self.open[i]].depth or tag in ("body", "html"):
-                del self.open[i:]
-                break
+        self.levels[tag] -= self.levels[tag] > 0
+        if tag in ("body", "html"):
+            self.close_regions(0)
+        elif places and self.regions[self.open[places[-1]]].level > self.levels[tag]:
+            self.close_regions(places[-1])
         self.articles -= tag == "article" and self.articles > 0
         self.mains -= tag == "main" and self.mains > 0
 
@@ -174,11 +201,15 @@ class _Lines(HTMLParser):
                 self.linked += len(" ".join(data.split()))
 
     def kept(self) -> list[Line]:
-        """The lines outside furniture; what holds an article or most of the text is none."""
-        total = sum(len(line.text) for line in self.lines)
+        """The lines outside furniture; what holds an article or most of the text is none, but for comments on an article."""
+        for region in reversed(self.regions[1:]):
+            self.regions[region.parent].chars += region.chars
+            self.regions[region.parent].has_article |= region.has_article
+        page = self.regions[0]
         dropped = [False]
         for region in self.regions[1:]:
-            dropped.append(dropped[region.parent] or not (region.has_article or region.chars * 2 > total))
+            most = region.chars * 2 > page.chars and not (region.comment and page.has_article)
+            dropped.append(dropped[region.parent] or not (region.has_article or most))
         return [line for line in self.lines if not dropped[line.region]]
 
 
