@@ -70,9 +70,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_containment: f
         entries = own.select("item_id", F.explode("sketch").alias("entry"))
         known = [row.entry for row in entries.select("entry").distinct().toLocalIterator()]
         candidates = (
-            texts.select("doc_id", "shingles", F.explode(F.array_distinct(F.filter("shingles", lambda s: s.isin(known)))).alias("entry"))
+            texts.select("doc_id", "shingles", F.explode(F.array(F.array_distinct(F.filter("shingles", lambda s: s.isin(known))))).alias("shared"))
+            .select("*", F.explode("shared").alias("entry"))
             .join(F.broadcast(entries), "entry")
-            .join(F.broadcast(own.select("item_id", F.col("shingles").alias("item_shingles"))), "item_id")
+            .join(F.broadcast(own.select("item_id", F.col("shingles").alias("item_shingles"), "sketch")), "item_id")
+            # A pair that shares several entries is verified for the first of them only.
+            .filter(F.get(F.array_intersect("sketch", "shared"), F.lit(0)) == F.col("entry"))
         )
         passes.append(candidates.select(
             "doc_id", "item_id", F.size("item_shingles").alias("n"),

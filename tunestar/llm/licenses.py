@@ -25,6 +25,10 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -33,6 +37,12 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
 MIN_DICE = 0.8
@@ -49,31 +59,37 @@ def _pairs(text: Column) -> Column:
     return F.transform(F.array(words), lambda w: F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b)))[0]
 
 
-def _template_rows(templates: Sequence[tuple[str, str]]) -> list[tuple[int, str, int, str]]:
-    """(template, license, number of distinct pairs, pair)."""
+def _tells(pair: str) -> bool:
+    """Whether a pair tells licences of one family apart: what comes before a number, or after "GNU"."""
+    return pair.split(" ")[1].isdigit() or pair.startswith("gnu ")
+
+
+def _template_rows(templates: Sequence[tuple[str, str]]) -> list[tuple[int, str, int, str, int, int]]:
+    """(template, license, number of distinct pairs, pair, 1 if a passage must have it, number of those)."""
     rows = []
     for number, (license, text) in enumerate(templates):
         words = re.findall(r"[^\W_]+", text.lower())
         pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
-        rows += [(number, license, len(pairs), pair) for pair in pairs]
+        rows += [(number, license, len(pairs), pair, int(_tells(pair)), sum(map(_tells, pairs))) for pair in pairs]
     return rows
 
 
-def _best_end(start: Column, pairs: Column, near: Column) -> Column:
+def _best_end(start: Column, pairs: Column, needed: Column, near: Column) -> Column:
     """(dice, end) of the passage from ``start`` most like a template, among those that end with one of its pairs.
 
-    A passage is as long as the template, unless its line ends before or the template's pairs go on after that.
+    Passages without all ``needed`` pairs, which name the licence and its version, don't count. A passage is as long as the template, unless its line ends before or the template's pairs go on after that.
     """
     def add(best: Column, hit: Column) -> Column:
         fresh = F.coalesce(hit["before"] < start, F.lit(True)).cast("int")
         shared, again = best["shared"] + fresh, best["again"] + 1 - fresh
+        telling = best["telling"] + fresh * hit["tells"]
         length = F.greatest(hit["at"] - start + 1, F.least(pairs, hit["stop"] - start)) - again
         dice = 2.0 * shared / (pairs + length)
-        better = dice > best["dice"]
-        return F.struct(shared.alias("shared"), again.alias("again"), F.when(better, dice).otherwise(best["dice"]).alias("dice"),
+        better = (dice > best["dice"]) & (telling >= needed)
+        return F.struct(shared.alias("shared"), again.alias("again"), telling.alias("telling"), F.when(better, dice).otherwise(best["dice"]).alias("dice"),
                         F.when(better, hit["at"]).otherwise(best["end"]).alias("end"))
 
-    none = F.struct(F.lit(0).alias("shared"), F.lit(0).alias("again"), F.lit(0.0).alias("dice"), F.lit(-1).alias("end"))
+    none = F.struct(F.lit(0).alias("shared"), F.lit(0).alias("again"), F.lit(0).alias("telling"), F.lit(0.0).alias("dice"), F.lit(-1).alias("end"))
     return F.aggregate(near, none, add)
 
 
@@ -85,12 +101,13 @@ def find_licenses(
     Passages are compared with the templates by the Dice coefficient of their sets of word
     bigrams, from every place where a template's bigram occurs, whatever the line breaks. Dice can only
     reach ``min_dice`` if the larger set is at most (2 - min_dice) / min_dice times the
-    smaller one, which bounds a passage's length. Of passages that overlap, the one most like its
+    smaller one, which bounds a passage's length. A passage must also have the template's version
+    numbers and the name after "GNU", which are a small part of a long notice. Of passages that overlap, the one most like its
     template counts, ties for the first name; ``dice`` is the document's best. Texts
     that are null, empty or without a licence give no row; repeated rows add passages.
     """
     rows = _template_rows(templates)
-    table = docs.sparkSession.createDataFrame(rows, "template int, license string, pairs int, pair string")
+    table = docs.sparkSession.createDataFrame(rows, "template int, license string, pairs int, pair string, tells int, needed int")
     known = sorted({r[3] for r in rows})
     slack = (2 - min_dice) / min_dice
 
@@ -111,9 +128,9 @@ def find_licenses(
     ahead = Window.partitionBy("row", "template").orderBy("step").rangeBetween(0, int(STEPS * slack))
     passages = (
         hits.withColumn("n", F.count(F.lit(1)).over(ahead))
-        .withColumn("near", F.collect_list(F.struct("at", "before", "stop")).over(ahead))
+        .withColumn("near", F.collect_list(F.struct("at", "before", "stop", "tells")).over(ahead))
         .filter(F.col("n") >= F.col("pairs") / slack - 1e-9)  # a passage shares at least so many
-        .select("doc_id", "row", "license", "at", F.explode(F.array(_best_end(F.col("at"), F.col("pairs"), F.col("near")))).alias("best"))
+        .select("doc_id", "row", "license", "at", F.explode(F.array(_best_end(F.col("at"), F.col("pairs"), F.col("needed"), F.col("near")))).alias("best"))
         .filter(F.col("best.dice") >= min_dice)
         .select("doc_id", "row", F.struct((-F.col("best.dice")).alias("minus_dice"), "license", (F.col("at") - F.col("best.end")).alias("minus_length"),
                                           "at", F.col("best.end").alias("end")).alias("p"))
