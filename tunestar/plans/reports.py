@@ -404,7 +404,10 @@ SELECT user_id, make_timestamp(min(ts) * 1000) AS session_start,
 FROM n GROUP BY user_id, k
 """
 
-_RESOLVED = f"""
+#: One row per play event.
+PLAYS_SQL = f"(SELECT * FROM {_DEDUP} WHERE page = 'NextSong')"
+#: Songs, artists and plays ``r`` with the catalog ids of the keyed load.
+RESOLVED_SQL = f"""
 songs AS (
   SELECT song_id, title, artist_id, duration FROM song_records WHERE song_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY file_path, record_no) = 1),
@@ -417,26 +420,26 @@ best AS (
   QUALIFY row_number() OVER (PARTITION BY title, name, duration ORDER BY song_id) = 1),
 r AS (
   SELECT p.*, {_USER} AS user_id, b.song_id, b.artist_id
-  FROM (SELECT * FROM {_DEDUP} WHERE page = 'NextSong') p
+  FROM {PLAYS_SQL} p
   LEFT JOIN best b ON b.title = p.song AND b.name = p.artist AND b.duration = p.length)
 """
 
 ARTIST_PLAY_COUNTS_SQL = f"""
-WITH {_RESOLVED}
+WITH {RESOLVED_SQL}
 SELECT artist_id, count(*) AS plays, count(DISTINCT user_id) AS listeners,
        count(DISTINCT song_id) AS songs
 FROM r WHERE artist_id IS NOT NULL AND song_id IS NOT NULL GROUP BY artist_id
 """
 
 DAILY_SONG_PLAYS_SQL = f"""
-WITH {_RESOLVED}
+WITH {RESOLVED_SQL}
 SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS event_date, song_id, count(*) AS plays,
        count(DISTINCT user_id) AS listeners
 FROM r WHERE song_id IS NOT NULL GROUP BY ALL
 """
 
 SONG_PLAY_STREAKS_SQL = f"""
-WITH {_RESOLVED},
+WITH {RESOLVED_SQL},
 d AS (SELECT DISTINCT song_id, CAST(make_timestamp(ts * 1000) AS DATE) AS day FROM r WHERE song_id IS NOT NULL),
 g AS (SELECT song_id, day, day - CAST(row_number() OVER (PARTITION BY song_id ORDER BY day) AS INT) AS run FROM d),
 runs AS (SELECT song_id, run, count(*) AS streak_days, min(day) AS streak_start, max(day) AS streak_end
@@ -447,7 +450,7 @@ QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY streak_days DESC, strea
 """
 
 TOP_SONGS_BY_PLAYS_SQL = f"""
-WITH {_RESOLVED},
+WITH {RESOLVED_SQL},
 c AS (SELECT song_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
       FROM r WHERE song_id IS NOT NULL GROUP BY song_id),
 k AS (SELECT *, CAST(rank() OVER (ORDER BY plays DESC) AS INT) AS rank FROM c)
