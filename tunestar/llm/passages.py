@@ -1,10 +1,10 @@
-"""Remove passages that repeat earlier text, by comparing word suffixes in groups of equal prefixes.
+"""Remove passages that repeat earlier text, by suffix trees over groups of word suffixes.
 
-A word's suffix starts at it and runs to the end of its document. Where the first 20 words of
-several suffixes are equal, every one but the first is repeated. Suffixes are dealt out by a
-prefix, so that equal ones meet. Most prefixes are short: neighbouring suffixes that share an
-anchor, the lowest-ranked short prefix within their 20 words, travel together. A short prefix that
-too many suffixes share is lengthened to all 20 words, which spreads them.
+A word's suffix starts at it and runs to the end of its document. Suffixes that meet in an internal node 20 or
+more words deep in a suffix tree begin with the same passage, and every one but the first repeats it. No tree
+has to hold the whole corpus: suffixes are dealt out by a prefix, so that those of one subtree come together. Most prefixes are
+short: neighbouring suffixes that share an anchor, the lowest-ranked short prefix within their 20 words, travel together
+with the words that they cover. A short prefix that too many suffixes share is lengthened to all 20 words.
 """
 
 from __future__ import annotations
@@ -24,18 +24,20 @@ from tunestar.session import prepare
 from tunestar.sources.tables import read_named
 
 DEPTH = 20
-PREFIX_WORDS = 6
-#: Text whose suffixes are compared before any are sent to others.
+PREFIX_WORDS = 4
+#: Text whose suffixes are compared at once, within a task's documents and within a group of prefixes.
 CHUNK_BYTES = 1 << 24
-#: Suffixes that are compared at once.
-GROUP_SUFFIXES = 1 << 21
+#: Text that one task receives of the suffixes dealt out.
+TASK_BYTES = 1 << 26
 #: Suffixes with one short prefix beyond which it is lengthened.
 CROWDED_PREFIX = 1 << 15
 #: Suffixes of a chunk with one short prefix from which they are counted.
 COUNTED_PREFIX = 1 << 6
+#: Runs of suffixes handed to Spark together.
+BATCH_RUNS = 1 << 16
 
-_ROWS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("prints", pa.binary())])
-_DDL = "key long, doc_id long, place long, prints binary"
+_ROWS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("words", pa.binary())])
+_DDL = "key long, doc_id long, place long, words binary"
 _FOUND = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n", pa.int64())])
 
 
@@ -45,6 +47,40 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(breaks)))
 
 
+def _numbers(values: pa.Array | np.ndarray) -> np.ndarray:
+    """Consecutive numbers for the distinct values."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Numbers for the distinct pairs of two columns of numbers."""
+    return _numbers(left * (right.max(initial=0) + 1) + right)
+
+
+def _branches(nodes: np.ndarray) -> np.ndarray:
+    """Which suffixes are in a node that holds several; the others are leaves."""
+    return np.bincount(nodes, minlength=1)[nodes] > 1
+
+
+def grow_tree(words: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The internal nodes of a suffix tree at ``depth`` words: which of the suffixes at ``at`` are below one, and its number.
+
+    ``words`` are numbers of words. The tree grows from its root along edges of 2**k words, longest first,
+    and only where several suffixes still agree.
+    """
+    edges = [words]  # edges[k][i] is the number of the 2**k words from i on
+    while 2 << (len(edges) - 1) <= depth:
+        half = 1 << (len(edges) - 1)
+        edges.append(_pairs(edges[-1][:-half], edges[-1][half:]))
+    inside, nodes, reached = np.arange(len(at)), np.zeros(len(at), np.int64), 0
+    for k in reversed(range(len(edges))):
+        if depth >> k & 1 and len(inside):
+            nodes = _pairs(nodes, edges[k][at[inside] + reached])
+            several = _branches(nodes)
+            inside, nodes, reached = inside[several], nodes[several], reached + (1 << k)
+    return inside, nodes
+
+
 def _later(nodes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which suffixes reach a node that an earlier one has reached; suffixes are in order of document and start."""
     order = np.argsort(nodes, kind="stable")
@@ -65,93 +101,122 @@ def _lowest(ranks: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ranks[: len(ranks) - width + size], ranks[width - size :]) if width > size else ranks
 
 
-class _Chunk:
-    """The suffixes of some documents, in order of document and start.
+class _Suffixes:
+    """Suffixes of at least ``depth`` words in some texts, in order of document and start.
 
-    ``later`` marks those that repeat another of the chunk. The others have to be compared with other
-    chunks: they form runs with a common anchor, whose ``keys`` are the anchors' fingerprints.
+    ``texts`` are in that order and begin at word ``begins`` of their documents. ``later`` marks suffixes whose first ``depth``
+    words also begin an earlier one.
     """
 
-    def __init__(self, doc_ids: np.ndarray, texts: pa.ChunkedArray, depth: int):
-        order = np.argsort(doc_ids, kind="stable")
-        parts = list(words_of(texts.take(pa.array(order)), ASCII_SPACE, SAME_CASE))
-        words = np.concatenate([p.hashes for p in parts])
+    def __init__(self, doc_ids: np.ndarray, begins: np.ndarray, texts: pa.Array | pa.ChunkedArray, depth: int):
+        parts = list(words_of(texts, ASCII_SPACE, SAME_CASE))
+        shifts = np.cumsum([0, *(len(p.text) for p in parts)])
+        self.depth, self.text = depth, b"".join(p.text.tobytes() for p in parts)
+        self.opens = np.concatenate([p.starts + shift for p, shift in zip(parts, shifts, strict=False)])
+        self.closes = np.concatenate([p.ends + shift for p, shift in zip(parts, shifts, strict=False)])
+        self.hashes = np.concatenate([p.hashes for p in parts])
         sizes = np.concatenate([np.diff(p.bounds) for p in parts])
         ends = np.cumsum(sizes)
         row = np.repeat(np.arange(len(sizes)), sizes)
-        at = np.flatnonzero(np.arange(len(words)) + depth <= ends[row])  # suffixes of at least that depth
-        self.doc_id, self.start = doc_ids[order][row[at]], at - (ends - sizes)[row[at]]
-        self.prints = sequences(words, depth)[at] if len(at) else np.zeros(0, np.uint64)
-        self.later = _later(self.prints, self.doc_id, self.start)
+        self.at = np.flatnonzero(np.arange(len(row)) + depth <= ends[row])
+        row = row[self.at]
+        self.doc_id, self.start = doc_ids[row], begins[row] + self.at - (ends - sizes)[row]
+        self.prints = sequences(self.hashes, depth)[self.at] if len(self.at) else np.zeros(0, np.uint64)
+        self.later = np.zeros(len(self.at), dtype=bool)
+        # Equal words have equal fingerprints, so a suffix whose fingerprint is alone is a leaf above that depth.
+        some = np.flatnonzero(_branches(_numbers(self.prints)))
+        if len(some):
+            change = np.zeros(len(self.hashes) + 1, np.int64)
+            np.add.at(change, self.at[some], 1)
+            np.add.at(change, self.at[some] + depth, -1)
+            covered = np.cumsum(change[:-1]) > 0
+            inside, nodes = grow_tree(_numbers(self._words(np.flatnonzero(covered))), (np.cumsum(covered) - 1)[self.at[some]], depth)
+            some = some[inside]
+            self.later[some] = _later(nodes, self.doc_id[some], self.start[some])
+
+    def _words(self, places: np.ndarray) -> pa.Array:
+        bounds = np.stack([self.opens, self.closes], axis=1).ravel()  # words alternate with the space between them
+        both = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(self.text)])
+        return both.take(pa.array(2 * places))
+
+    def repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, start and length of each run of repeated suffixes."""
+        known = np.flatnonzero(self.later)
+        first, n = _runs((np.diff(known, prepend=-2) > 1) | (np.diff(self.doc_id[known], prepend=0) != 0) | (np.diff(self.start[known], prepend=-2) != 1))
+        return self.doc_id[known[first]], self.start[known[first]], n
+
+
+class _Chunk(_Suffixes):
+    """The suffixes of some documents. Those that repeat none of them have to be compared with other chunks: they
+    form runs with a common anchor, whose ``keys`` are the anchors' fingerprints."""
+
+    def __init__(self, doc_ids: np.ndarray, texts: pa.ChunkedArray, depth: int):
+        order = np.argsort(doc_ids, kind="stable")
+        super().__init__(doc_ids[order], np.zeros(len(order), np.int64), texts.take(pa.array(order)), depth)
         self.new = np.flatnonzero(~self.later)
         self.first = self.n = np.zeros(0, np.int64)
         self.keys = np.zeros(0, np.uint64)
         if len(self.new):
-            prefixes = sequences(words, PREFIX_WORDS)
+            at = self.at[self.new]
+            prefixes = sequences(self.hashes, PREFIX_WORDS)
             place = np.uint64((1 << 28) - 1)
             lowest = _lowest((prefixes & ~place) | np.arange(len(prefixes), dtype=np.uint64), depth - PREFIX_WORDS + 1)
-            anchor = (lowest[at[self.new]] & place).astype(np.int64)
-            self.first, self.n = _runs(np.append(True, (np.diff(anchor) != 0) | (np.diff(at[self.new]) != 1)))
+            anchor = (lowest[at] & place).astype(np.int64)
+            self.first, self.n = _runs(np.append(True, (np.diff(anchor) != 0) | (np.diff(at) != 1)))
             self.keys = prefixes[anchor[self.first]]
 
+    def _span(self, first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words of runs of suffixes begin and end in the text."""
+        at = self.at[self.new[first]]
+        return self.opens[at], self.closes[at + n + self.depth - 2]
+
     def counts(self) -> pa.RecordBatch:
-        """How many suffixes share each frequent short prefix."""
+        """How many suffixes share each frequent short prefix, and under no key the bytes that all runs cover."""
         keys, place = np.unique(self.keys, return_inverse=True)
         total = np.bincount(place, self.n, minlength=len(keys)).astype(np.int64)
         often = total >= COUNTED_PREFIX
-        return pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(total[often])], names=["key", "n"])
+        begin, end = self._span(self.first, self.n)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([*keys[often].view(np.int64).tolist(), None], pa.int64()), pa.array([*total[often].tolist(), int((end - begin).sum())], pa.int64())],
+            names=["key", "n"])
 
     def rows(self, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Repeats within the chunk, without prints, and the suffixes that others must be compared with."""
-        known = np.flatnonzero(self.later)
-        if len(known):
-            first, n = _runs(np.append(True, (np.diff(known) > 1) | (np.diff(self.doc_id[known]) != 0) | (np.diff(self.start[known]) != 1)))
-            first = known[first]
-            yield _batch(mix(self.doc_id[first].astype(np.uint64)), self.doc_id[first], self.start[first] << 32 | n, [None] * len(n))
+        """Repeats within the chunk, without words, and the suffixes that others must be compared with."""
+        doc_id, start, n = self.repeats()
+        if len(n):
+            yield _batch(mix(doc_id.astype(np.uint64)), doc_id, start << 32 | n, [None] * len(n))
         full = np.isin(self.keys, crowded)
-        for some, keys in ((~full, None), (full, self.prints)):
-            first, n = self.first[some], self.n[some]
-            if keys is not None:  # every suffix goes by all its words
-                first = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                n = np.ones(len(first), np.int64)
-            if len(first):
-                data = self.prints[self.new].astype("<u8").tobytes()
-                prints = [data[8 * a : 8 * (a + b)] for a, b in zip(first.tolist(), n.tolist(), strict=True)]
-                own = self.new[first]
-                yield _batch(self.keys[some] if keys is None else keys[own], self.doc_id[own], self.start[own] << 32 | n, prints)
-
-
-def _batch(key: np.ndarray, doc_id: np.ndarray, place: np.ndarray, prints: list) -> pa.RecordBatch:
+        first, n = self.first[full], self.n[full]
+        each = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())  # every suffix goes by all its words
+        for keys, first, n in ((self.keys[~full], self.first[~full], self.n[~full]), (self.prints[self.new[each]], each, np.ones(len(each), np.int64))):
+            for low in range(0, len(first), BATCH_RUNS):
+                some = slice(low, low + BATCH_RUNS)
+                begin, end = self._span(first[some], n[some])
+                own = self.new[first[some]]
+                words = [self.text[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+                yield _batch(keys[some], self.doc_id[own], self.start[own] << 32 | n[some], words)
+
+
+def _batch(key: np.ndarray, doc_id: np.ndarray, place: np.ndarray, words: list) -> pa.RecordBatch:
     """``place`` holds the start of a run of suffixes in its upper half and their number in the lower."""
-    columns = (key.astype(np.uint64).view(np.int64), doc_id, place, prints)
+    columns = (key.astype(np.uint64).view(np.int64), doc_id, place, words)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ROWS, strict=True)], schema=_ROWS)
 
 
-def _compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Repeats among suffixes, one memory-sized group of fingerprints after another."""
-    known = rows.filter(pc.is_null(rows["prints"]))
+def _compare(rows: pa.Table, depth: int) -> Iterator[pa.RecordBatch]:
+    """Repeats among suffixes, one memory-sized group of prefixes after another."""
+    known = rows.filter(pc.is_null(rows["words"]))
     if known.num_rows:
         place = known["place"].to_numpy()
         yield pa.RecordBatch.from_arrays([known["doc_id"].combine_chunks(), pa.array(place >> 32), pa.array(place & 0xFFFFFFFF)], schema=_FOUND)
-    rows = rows.filter(pc.is_valid(rows["prints"])).sort_by([("doc_id", "ascending"), ("place", "ascending")])
-    if not rows.num_rows:
-        return
-    doc_ids, place = rows["doc_id"].to_numpy(), rows["place"].to_numpy()
-    starts, n = place >> 32, place & 0xFFFFFFFF
-    prints = np.frombuffer(b"".join(v for c in rows["prints"].chunks for v in c.to_pylist()), "<u8")
-    ends = np.cumsum(n)
-    later = np.zeros(len(prints), dtype=bool)
-    bits = max(0, int(np.ceil(np.log2(len(prints) / GROUP_SUFFIXES))))
-    for number in range(1 << bits):
-        own = np.flatnonzero(prints >> np.uint64(64 - bits) == number) if bits else np.arange(len(prints))
-        row = np.searchsorted(ends, own, side="right")
-        later[own] = _later(prints[own], doc_ids[row], starts[row] + own - (ends - n)[row])
-    found = np.flatnonzero(later)
-    if len(found):
-        row = np.searchsorted(ends, found, side="right")
-        first, length = _runs(np.append(True, (np.diff(found) > 1) | (np.diff(row) != 0)))
-        row, found = row[first], found[first]
-        yield pa.RecordBatch.from_arrays([pa.array(doc_ids[row]), pa.array(starts[row] + found - (ends - n)[row]), pa.array(length)], schema=_FOUND)
+    rows = rows.filter(pc.is_valid(rows["words"]))
+    groups = 1 + rows["words"].nbytes // CHUNK_BYTES
+    group = mix(rows["key"].to_numpy().view(np.uint64)) % np.uint64(groups)
+    for number in range(groups):
+        some = rows.filter(pa.array(group == number)).sort_by([("doc_id", "ascending"), ("place", "ascending")])
+        if some.num_rows:
+            found = _Suffixes(some["doc_id"].to_numpy(), some["place"].to_numpy() >> 32, some["words"], depth).repeats()
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], schema=_FOUND)
 
 
 def find_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -187,12 +252,14 @@ def find_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if rows := list(batches):
-            yield from _compare(pa.Table.from_batches(rows))
+            yield from _compare(pa.Table.from_batches(rows), depth)
 
     usable = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    often = usable.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") > CROWDED_PREFIX)
-    crowded = np.array([r.key for r in often.select("key").toLocalIterator()], dtype=np.int64).view(np.uint64)
-    return usable.mapInArrow(deal, _DDL).repartition("key").mapInArrow(compare, "doc_id long, start long, n long")
+    counted = usable.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    often = {r.key: r.n for r in counted.filter(F.col("key").isNull() | (F.col("n") > CROWDED_PREFIX)).toLocalIterator()}
+    tasks = 1 + often.pop(None, 0) // TASK_BYTES
+    crowded = np.array(list(often), dtype=np.int64).view(np.uint64)
+    return usable.mapInArrow(deal, _DDL).repartition(tasks, "key").mapInArrow(compare, "doc_id long, start long, n long")
 
 
 def remove_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:

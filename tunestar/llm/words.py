@@ -58,11 +58,17 @@ _BYTES, _WORDS = Powers(BYTE_BASE), Powers(WORD_BASE)
 
 @dataclass
 class Words:
-    """The words of consecutive rows: row ``first + i`` has ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """The words of consecutive rows: row ``first + i`` has ``hashes[bounds[i]:bounds[i + 1]]``.
+
+    Word ``j`` is ``text[starts[j]:ends[j]]``, ``text`` being the bytes of all these rows.
+    """
 
     first: int
     bounds: np.ndarray
     hashes: np.ndarray
+    text: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     def rows(self) -> Iterator[tuple[int, np.ndarray]]:
         for i in range(len(self.bounds) - 1):
@@ -79,12 +85,13 @@ def words_of(texts: pa.Array, separator: np.ndarray = NOT_WORD, fold: np.ndarray
     row = 0
     while row < len(texts):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
-        bounds, hashes = _hash_words(data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row], separator, fold)
-        yield Words(row, bounds, hashes)
+        text = data[offsets[row] : offsets[last]]
+        bounds, hashes, starts, ends = _hash_words(text, offsets[row : last + 1] - offsets[row], separator, fold)
+        yield Words(row, bounds, hashes, text, starts, ends)
         row = last
 
 
-def _hash_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray, fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray, fold: np.ndarray) -> tuple[np.ndarray, ...]:
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = ~separator[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
@@ -102,7 +109,7 @@ def _hash_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray, fo
             np.cumsum((fold[data[begin:end]].astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
             at = starts[first:last] - begin
             hashes[first:last] = (total[ends[first:last] - begin] - total[at]) * down[at]
-    return np.searchsorted(starts, offsets), mix(hashes)
+    return np.searchsorted(starts, offsets), mix(hashes), starts, ends
 
 
 def sequences(hashes: np.ndarray, length: int) -> np.ndarray:
