@@ -3,8 +3,11 @@
 A word's suffix starts at it and runs to the end of its document. Suffixes that meet in an internal node 20 or
 more words deep in a suffix tree begin with the same passage, and every one but the first repeats it. No tree
 has to hold the whole corpus: suffixes are dealt out by a prefix, so that those of one subtree come together. Most prefixes are
-short: neighbouring suffixes that share an anchor, the lowest-ranked short prefix within their 20 words, travel together
-with the words that they cover. A short prefix that too many suffixes share is lengthened to all 20 words.
+short: neighbouring suffixes that share an anchor, the lowest-ranked short prefix within their 20 words, travel together.
+A short prefix that too many suffixes share is lengthened to all 20 words.
+
+Suffixes are dealt out twice: first by short fingerprints, which leave out those that no other resembles, then the
+rest with the words that they cover, from which the trees grow.
 """
 
 from __future__ import annotations
@@ -24,9 +27,9 @@ from tunestar.session import prepare
 from tunestar.sources.tables import read_named
 
 DEPTH = 20
-PREFIX_WORDS = 4
+PREFIX_WORDS = 6
 #: Text whose suffixes are compared at once, within a task's documents and within a group of prefixes.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 23
 #: Text that one task receives of the suffixes dealt out.
 TASK_BYTES = 1 << 26
 #: Suffixes with one short prefix beyond which it is lengthened.
@@ -36,9 +39,11 @@ COUNTED_PREFIX = 1 << 6
 #: Runs of suffixes handed to Spark together.
 BATCH_RUNS = 1 << 16
 
-_ROWS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("words", pa.binary())])
-_DDL = "key long, doc_id long, place long, words binary"
-_FOUND = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n", pa.int64())])
+#: Runs of suffixes: ``place`` is the start of the first and, in the lower half, their number; ``data`` their fingerprints or words.
+_ROWS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("data", pa.binary())])
+_DDL = "key long, doc_id long, place long, data binary"
+_FOUND = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n", pa.int64()), ("sure", pa.bool_())])
+_FOUND_DDL = "doc_id long, start long, n long, sure boolean"
 
 
 def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,14 +106,20 @@ def _lowest(ranks: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ranks[: len(ranks) - width + size], ranks[width - size :]) if width > size else ranks
 
 
+def _covered(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in any of the spans from ``low`` to before ``high``."""
+    opened, closed = (np.bincount(np.minimum(x, size), minlength=size + 1) for x in (low, high))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
 class _Suffixes:
     """Suffixes of at least ``depth`` words in some texts, in order of document and start.
 
     ``texts`` are in that order and begin at word ``begins`` of their documents. ``later`` marks suffixes whose first ``depth``
-    words also begin an earlier one.
+    words also begin an earlier one. With ``runs`` (text, start and length) only the suffixes in these take part.
     """
 
-    def __init__(self, doc_ids: np.ndarray, begins: np.ndarray, texts: pa.Array | pa.ChunkedArray, depth: int):
+    def __init__(self, doc_ids: np.ndarray, begins: np.ndarray, texts: pa.Array | pa.ChunkedArray, depth: int, runs: tuple[np.ndarray, ...] | None = None):
         parts = list(words_of(texts, ASCII_SPACE, SAME_CASE))
         shifts = np.cumsum([0, *(len(p.text) for p in parts)])
         self.depth, self.text = depth, b"".join(p.text.tobytes() for p in parts)
@@ -119,6 +130,10 @@ class _Suffixes:
         ends = np.cumsum(sizes)
         row = np.repeat(np.arange(len(sizes)), sizes)
         self.at = np.flatnonzero(np.arange(len(row)) + depth <= ends[row])
+        if runs:
+            text, start, n = runs
+            low = (ends - sizes)[text] + start
+            self.at = self.at[_covered(low, low + n, len(row))[self.at]]
         row = row[self.at]
         self.doc_id, self.start = doc_ids[row], begins[row] + self.at - (ends - sizes)[row]
         self.prints = sequences(self.hashes, depth)[self.at] if len(self.at) else np.zeros(0, np.uint64)
@@ -126,10 +141,7 @@ class _Suffixes:
         # Equal words have equal fingerprints, so a suffix whose fingerprint is alone is a leaf above that depth.
         some = np.flatnonzero(_branches(_numbers(self.prints)))
         if len(some):
-            change = np.zeros(len(self.hashes) + 1, np.int64)
-            np.add.at(change, self.at[some], 1)
-            np.add.at(change, self.at[some] + depth, -1)
-            covered = np.cumsum(change[:-1]) > 0
+            covered = _covered(self.at[some], self.at[some] + depth, len(self.hashes))
             inside, nodes = grow_tree(_numbers(self._words(np.flatnonzero(covered))), (np.cumsum(covered) - 1)[self.at[some]], depth)
             some = some[inside]
             self.later[some] = _later(nodes, self.doc_id[some], self.start[some])
@@ -150,9 +162,14 @@ class _Chunk(_Suffixes):
     """The suffixes of some documents. Those that repeat none of them have to be compared with other chunks: they
     form runs with a common anchor, whose ``keys`` are the anchors' fingerprints."""
 
-    def __init__(self, doc_ids: np.ndarray, texts: pa.ChunkedArray, depth: int):
-        order = np.argsort(doc_ids, kind="stable")
-        super().__init__(doc_ids[order], np.zeros(len(order), np.int64), texts.take(pa.array(order)), depth)
+    def __init__(self, table: pa.Table, depth: int):
+        table = table.sort_by("doc_id")
+        runs = None
+        if "runs" in table.column_names:
+            lists = table["runs"].combine_chunks()
+            held = lists.flatten()
+            runs = (np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), held.field("start").to_numpy(), held.field("n").to_numpy())
+        super().__init__(table["doc_id"].to_numpy(), np.zeros(len(table), np.int64), table["text"], depth, runs)
         self.new = np.flatnonzero(~self.later)
         self.first = self.n = np.zeros(0, np.int64)
         self.keys = np.zeros(0, np.uint64)
@@ -180,43 +197,72 @@ class _Chunk(_Suffixes):
             [pa.array([*keys[often].view(np.int64).tolist(), None], pa.int64()), pa.array([*total[often].tolist(), int((end - begin).sum())], pa.int64())],
             names=["key", "n"])
 
-    def rows(self, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Repeats within the chunk, without words, and the suffixes that others must be compared with."""
+    def rows(self, crowded: np.ndarray, spelt: bool) -> Iterator[pa.RecordBatch]:
+        """Repeats within the chunk, without data, and the suffixes that others must be compared with, with their words if ``spelt``."""
         doc_id, start, n = self.repeats()
         if len(n):
             yield _batch(mix(doc_id.astype(np.uint64)), doc_id, start << 32 | n, [None] * len(n))
+        source = self.text if spelt else self.prints[self.new].astype("<u4").tobytes()
         full = np.isin(self.keys, crowded)
         first, n = self.first[full], self.n[full]
         each = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())  # every suffix goes by all its words
         for keys, first, n in ((self.keys[~full], self.first[~full], self.n[~full]), (self.prints[self.new[each]], each, np.ones(len(each), np.int64))):
             for low in range(0, len(first), BATCH_RUNS):
                 some = slice(low, low + BATCH_RUNS)
-                begin, end = self._span(first[some], n[some])
                 own = self.new[first[some]]
-                words = [self.text[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-                yield _batch(keys[some], self.doc_id[own], self.start[own] << 32 | n[some], words)
+                begin, end = self._span(first[some], n[some]) if spelt else (4 * first[some], 4 * (first[some] + n[some]))
+                data = [source[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+                yield _batch(keys[some], self.doc_id[own], self.start[own] << 32 | n[some], data)
 
 
-def _batch(key: np.ndarray, doc_id: np.ndarray, place: np.ndarray, words: list) -> pa.RecordBatch:
-    """``place`` holds the start of a run of suffixes in its upper half and their number in the lower."""
-    columns = (key.astype(np.uint64).view(np.int64), doc_id, place, words)
+def _batch(key: np.ndarray, doc_id: np.ndarray, place: np.ndarray, data: list) -> pa.RecordBatch:
+    columns = (key.astype(np.uint64).view(np.int64), doc_id, place, data)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ROWS, strict=True)], schema=_ROWS)
 
 
-def _compare(rows: pa.Table, depth: int) -> Iterator[pa.RecordBatch]:
-    """Repeats among suffixes, one memory-sized group of prefixes after another."""
-    known = rows.filter(pc.is_null(rows["words"]))
-    if known.num_rows:
-        place = known["place"].to_numpy()
-        yield pa.RecordBatch.from_arrays([known["doc_id"].combine_chunks(), pa.array(place >> 32), pa.array(place & 0xFFFFFFFF)], schema=_FOUND)
-    rows = rows.filter(pc.is_valid(rows["words"]))
-    groups = 1 + rows["words"].nbytes // CHUNK_BYTES
+def _groups(rows: pa.Table) -> Iterator[pa.Table]:
+    """The rows with data in memory-sized groups of whole prefixes."""
+    rows = rows.filter(pc.is_valid(rows["data"]))
+    groups = 1 + rows["data"].nbytes // CHUNK_BYTES
     group = mix(rows["key"].to_numpy().view(np.uint64)) % np.uint64(groups)
     for number in range(groups):
-        some = rows.filter(pa.array(group == number)).sort_by([("doc_id", "ascending"), ("place", "ascending")])
+        some = rows.filter(pa.array(group == number))
         if some.num_rows:
-            found = _Suffixes(some["doc_id"].to_numpy(), some["place"].to_numpy() >> 32, some["words"], depth).repeats()
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], schema=_FOUND)
+            yield some
+
+
+def _known(rows: pa.Table, sure: bool) -> Iterator[pa.RecordBatch]:
+    """Repeats found before, which have no data."""
+    known = rows.filter(pc.is_null(rows["data"]))
+    if known.num_rows:
+        place = known["place"].to_numpy()
+        yield _spans(known["doc_id"].to_numpy(), place >> 32, place & 0xFFFFFFFF, sure)
+
+
+def _spans(doc_id: np.ndarray, start: np.ndarray, n: np.ndarray, sure: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(doc_id), pa.array(start), pa.array(n), pa.array(np.full(len(n), sure))], schema=_FOUND)
+
+
+def _resembling(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Runs of suffixes whose prefix and fingerprint others have too, and the repeats known for sure."""
+    yield from _known(rows, True)
+    for some in _groups(rows):
+        place = some["place"].to_numpy()
+        start, n = place >> 32, place & 0xFFFFFFFF
+        row = np.repeat(np.arange(len(n)), n)
+        prints = np.frombuffer(b"".join(v for c in some["data"].chunks for v in c.to_pylist()), "<u4")
+        found = np.flatnonzero(_branches(_numbers(mix(some["key"].to_numpy().view(np.uint64))[row] + prints)))
+        first, length = _runs((np.diff(found, prepend=-2) > 1) | (np.diff(row[found], prepend=-1) != 0))
+        found = found[first]
+        yield _spans(some["doc_id"].to_numpy()[row[found]], (start - np.cumsum(n) + n)[row[found]] + found, length, False)
+
+
+def _compare(rows: pa.Table, depth: int) -> Iterator[pa.RecordBatch]:
+    """Repeats among suffixes with their words, by one tree for each group of prefixes."""
+    yield from _known(rows, True)
+    for some in _groups(rows):
+        some = some.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+        yield _spans(*_Suffixes(some["doc_id"].to_numpy(), some["place"].to_numpy() >> 32, some["data"], depth).repeats(), True)
 
 
 def find_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -235,12 +281,10 @@ def find_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
                 waiting.append(batch.slice(at, 1000))
                 size += waiting[-1].column("text").nbytes
                 if size >= CHUNK_BYTES:
-                    table = pa.Table.from_batches(waiting)
-                    yield _Chunk(table["doc_id"].to_numpy(), table["text"], depth)
+                    yield _Chunk(pa.Table.from_batches(waiting), depth)
                     waiting, size = [], 0
         if waiting:
-            table = pa.Table.from_batches(waiting)
-            yield _Chunk(table["doc_id"].to_numpy(), table["text"], depth)
+            yield _Chunk(pa.Table.from_batches(waiting), depth)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -248,18 +292,45 @@ def find_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield from chunk.rows(crowded)
+            yield from chunk.rows(crowded, spelt=False)
+
+    def resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            yield from _resembling(pa.Table.from_batches(rows))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def unsure() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                known = batch.filter(pc.greater(pc.list_value_length(batch.column("sure")), 0))
+                if known.num_rows:
+                    doc_id = np.repeat(known.column("doc_id").to_numpy(), pc.list_value_length(known.column("sure")).to_numpy())
+                    held = known.column("sure").flatten()
+                    ready.append(_batch(mix(doc_id.astype(np.uint64)), doc_id, held.field("start").to_numpy() << 32 | held.field("n").to_numpy(), [None] * len(doc_id)))
+                yield batch.filter(pc.greater(pc.list_value_length(batch.column("runs")), 0)).select(["doc_id", "text", "runs"])
+
+        ready: list[pa.RecordBatch] = []
+        for chunk in chunks(unsure()):
+            yield from chunk.rows(crowded, spelt=True)
+            while ready:
+                yield ready.pop()
+        yield from ready
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if rows := list(batches):
             yield from _compare(pa.Table.from_batches(rows), depth)
 
-    usable = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    usable = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     counted = usable.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     often = {r.key: r.n for r in counted.filter(F.col("key").isNull() | (F.col("n") > CROWDED_PREFIX)).toLocalIterator()}
     tasks = 1 + often.pop(None, 0) // TASK_BYTES
     crowded = np.array(list(often), dtype=np.int64).view(np.uint64)
-    return usable.mapInArrow(deal, _DDL).repartition(tasks, "key").mapInArrow(compare, "doc_id long, start long, n long")
+    spans = usable.mapInArrow(deal, _DDL).repartition(tasks, "key").mapInArrow(resembling, _FOUND_DDL)
+    run = F.struct("start", "n")
+    lists = spans.groupBy("doc_id").agg(F.collect_list(F.when(F.col("sure"), run)).alias("sure"), F.collect_list(F.when(~F.col("sure"), run)).alias("runs"))
+    # Whoever joins the result to the same texts by id shares this join's shuffle of them: hence a left join.
+    texts = docs.join(lists, "doc_id", "left")
+    return texts.mapInArrow(spell, _DDL).repartition(tasks, "key").mapInArrow(compare, _FOUND_DDL).drop("sure")
 
 
 def remove_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
