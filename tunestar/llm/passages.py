@@ -29,7 +29,7 @@ from tunestar.sources.tables import read_named
 DEPTH = 20
 PREFIX_WORDS = 6
 #: Text whose suffixes are compared at once, within a task's documents and within a group of prefixes.
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
 #: Text that one task receives of the suffixes dealt out.
 TASK_BYTES = 1 << 26
 #: Suffixes with one short prefix beyond which it is lengthened.
@@ -67,6 +67,13 @@ def _branches(nodes: np.ndarray) -> np.ndarray:
     return np.bincount(nodes, minlength=1)[nodes] > 1
 
 
+def _alike(prints: np.ndarray) -> np.ndarray:
+    """Places whose fingerprint occurs more than once, in order."""
+    order = np.argsort(prints)
+    same = np.diff(prints[order]) == 0
+    return np.sort(order[np.append(same, False) | np.append(False, same)] if len(order) else order)
+
+
 def grow_tree(words: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The internal nodes of a suffix tree at ``depth`` words: which of the suffixes at ``at`` are below one, and its number.
 
@@ -127,6 +134,7 @@ class _Suffixes:
         self.closes = np.concatenate([p.ends + shift for p, shift in zip(parts, shifts, strict=False)])
         self.hashes = np.concatenate([p.hashes for p in parts])
         sizes = np.concatenate([np.diff(p.bounds) for p in parts])
+        del parts  # and the copy of the texts that they hold
         ends = np.cumsum(sizes)
         row = np.repeat(np.arange(len(sizes)), sizes)
         self.at = np.flatnonzero(np.arange(len(row)) + depth <= ends[row])
@@ -139,7 +147,7 @@ class _Suffixes:
         self.prints = sequences(self.hashes, depth)[self.at] if len(self.at) else np.zeros(0, np.uint64)
         self.later = np.zeros(len(self.at), dtype=bool)
         # Equal words have equal fingerprints, so a suffix whose fingerprint is alone is a leaf above that depth.
-        some = np.flatnonzero(_branches(_numbers(self.prints)))
+        some = _alike(self.prints)
         if len(some):
             covered = _covered(self.at[some], self.at[some] + depth, len(self.hashes))
             inside, nodes = grow_tree(_numbers(self._words(np.flatnonzero(covered))), (np.cumsum(covered) - 1)[self.at[some]], depth)
@@ -251,7 +259,7 @@ def _resembling(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         start, n = place >> 32, place & 0xFFFFFFFF
         row = np.repeat(np.arange(len(n)), n)
         prints = np.frombuffer(b"".join(v for c in some["data"].chunks for v in c.to_pylist()), "<u4")
-        found = np.flatnonzero(_branches(_numbers(mix(some["key"].to_numpy().view(np.uint64))[row] + prints)))
+        found = _alike(mix(some["key"].to_numpy().view(np.uint64))[row] + prints)
         first, length = _runs((np.diff(found, prepend=-2) > 1) | (np.diff(row[found], prepend=-1) != 0))
         found = found[first]
         yield _spans(some["doc_id"].to_numpy()[row[found]], (start - np.cumsum(n) + n)[row[found]] + found, length, False)
