@@ -16,6 +16,7 @@ from tunestar.operators.ordered import hour_bucket, previous_in_order, running_m
 from tunestar.operators.quality import EmptyTableError, check_constraints, check_not_empty, split_rejects
 from tunestar.operators.rows import preview, sort_within_files, union_batches
 from tunestar.operators.tables import create_namespace, create_tables, drop_tables
+from tunestar.plans.facts import warehouse_fact_rows
 
 SONGS = [
     ("SO1", "Alpha", "AR1", "Ann", 200.25),
@@ -203,3 +204,19 @@ def test_components_of_a_long_chain(spark, monkeypatch, few):
     nodes = spark.range(300).select(F.col("id").alias("node"))
     links = nodes.select("node", F.explode(F.array("node", F.col("node") + 1)).alias("token"))
     assert [tuple(r) for r in connected_components(nodes, links).groupBy("label").count().collect()] == [(0, 300)]
+
+
+def test_ids_without_an_order_leave_rows_where_they_are(spark):
+    df = spark.range(0, 100, numPartitions=7).filter("id % 10 > 2")
+    got = assign_ids(df, start=5, name="n").collect()
+    assert [r.n for r in sorted(got, key=lambda r: r.id)] == list(range(5, 75))
+
+
+def test_title_matches_are_distinct_over_songs_of_one_moment(spark):
+    # Made-up plays: a listener plays two songs in one millisecond, and both titles belong to one song id.
+    event = "page string, song string, ts long, userId string, level string, sessionId long, location string, userAgent string"
+    events = spark.createDataFrame(
+        [("NextSong", song, ts, "7", "free", 1, None, "x") for song, ts in [("A", 10), ("A", 10), ("B", 10), ("B", 20), (None, 30), ("C", 40)]], event)
+    records = spark.createDataFrame([("A", "S1", "R"), ("B", "S1", "R"), ("B", "S2", "R"), ("B", "S2", "R"), (None, "S3", "R")], "title string, song_id string, artist_id string")
+    got = warehouse_fact_rows(events, records)
+    assert sorted((r.ts, r.song_id) for r in got.collect()) == [(10, "S1"), (10, "S2"), (20, "S1"), (20, "S2")]
