@@ -16,7 +16,7 @@ from tunestar.operators.ordered import hour_bucket, previous_in_order, running_m
 from tunestar.operators.quality import EmptyTableError, check_constraints, check_not_empty, split_rejects
 from tunestar.operators.rows import preview, sort_within_files, union_batches
 from tunestar.operators.tables import create_namespace, create_tables, drop_tables
-from tunestar.plans.facts import warehouse_fact_rows
+from tunestar.plans.facts import fact_plays_hashed, warehouse_fact_rows
 
 SONGS = [
     ("SO1", "Alpha", "AR1", "Ann", 200.25),
@@ -220,3 +220,12 @@ def test_title_matches_are_distinct_over_songs_of_one_moment(spark):
     records = spark.createDataFrame([("A", "S1", "R"), ("B", "S1", "R"), ("B", "S2", "R"), ("B", "S2", "R"), (None, "S3", "R")], "title string, song_id string, artist_id string")
     got = warehouse_fact_rows(events, records)
     assert sorted((r.ts, r.song_id) for r in got.collect()) == [(10, "S1"), (10, "S2"), (20, "S1"), (20, "S2")]
+
+
+def test_play_fact_carries_further_columns_of_the_catalog(spark):
+    event = "page string, song string, artist string, length double, ts long, userId string, level string, sessionId long, location string, userAgent string"
+    # Made-up plays, one of them of a song that the catalog lacks.
+    events = spark.createDataFrame([("NextSong", song, "Ann", 200.2, 1000, "7", "free", 1, None, "x") for song in "AB"], event)
+    records = spark.createDataFrame([("A", "Ann", 200.0, "S1", "R1", "Alpha")], "title string, artist_name string, duration double, song_id string, artist_id string, label string")
+    got = fact_plays_hashed(events, records, keep=["label"]).select("song_id", "label").collect()
+    assert {tuple(r) for r in got} == {("S1", "Alpha"), (None, None)}

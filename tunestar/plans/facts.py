@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tunestar.functions import millis_to_second, play_hash_id, user_id_of, weekday_number
 from tunestar.operators.dedup import distinct_rows
-from tunestar.operators.joins import derived_key, exclude_loaded, join_on_title, join_on_track, resolve_first_match
+from tunestar.operators.joins import exclude_loaded, join_on_title, join_on_track, resolve_first_match
 from tunestar.plans.catalog import SONG_COLUMNS, dim_artists_first, dim_songs_first
 from tunestar.plans.events import one_per_event, plays
 from tunestar.plans.users import dim_users_latest
 from tunestar.schemas import EVENT_COLUMNS
-from tunestar.session import prepare
+from tunestar.session import materialise, prepare
 from tunestar.sources import read_named
 
 FACT_COLUMNS = [
@@ -38,18 +38,21 @@ def _fact_projection(df: DataFrame) -> list:
     ]
 
 
-def fact_plays_hashed(events: DataFrame, records: DataFrame, scale: int | None = 0) -> DataFrame:
+def fact_plays_hashed(
+    events: DataFrame, records: DataFrame, scale: int | None = 0, keep: Sequence[str] = ()
+) -> DataFrame:
     """Every play left-joined to catalog records on title, artist and duration, with an MD5 id.
 
     With ``scale=0`` durations are compared in whole seconds (rounded half away
     from zero). Repeated log rows, and plays matching several records, give
-    repeated rows; unmatched plays keep null catalog ids.
+    repeated rows; unmatched plays keep null catalog ids. ``keep`` names further columns of the
+    records to carry along.
     """
     p = plays(events).select("song", "artist", "length", "ts", "userId", "level", "sessionId",
                              "location", "userAgent")
-    matched = join_on_track(p, records, scale=scale)
-    return matched.select(*_fact_projection(matched)).select(
-        play_hash_id("session_id", "start_time").alias("songplay_id"), *FACT_COLUMNS[1:]
+    matched = join_on_track(p, records, scale=scale, song_columns=["song_id", "artist_id", *keep])
+    return matched.select(*_fact_projection(matched), *keep).select(
+        play_hash_id("session_id", "start_time").alias("songplay_id"), *FACT_COLUMNS[1:], *keep
     )
 
 
@@ -109,22 +112,19 @@ def lake_fact_rows(events: DataFrame, records: DataFrame) -> DataFrame:
 
 def plays_wide_view(events: DataFrame, records: DataFrame) -> DataFrame:
     """The hashed fact with listener names, song title, artist name, hour and weekday attached."""
-    fact = fact_plays_hashed(events, records)
-    users, songs, artists = dim_users_latest(events), dim_songs_first(records), dim_artists_first(records)
-    # A few listeners, songs and artists, or none at all, can make up much of the fact.
-    users = users.select(F.col("user_id").cast("long").alias("_user"), "first_name", "last_name")
-    songs = songs.select(derived_key(songs, "song_id").alias("_song"), "title")
-    artists = artists.select(derived_key(artists, "artist_id").alias("_artist"), F.col("name").alias("artist_name"))
+    songs, artists = dim_songs_first(records), dim_artists_first(records)
+    songs = songs.select("song_id", F.col("title").alias("_song_title"))
+    artists = artists.select("artist_id", F.col("name").alias("_name"))
+    # Names join the catalog, not the plays, which are many more and wider.
+    named = records.join(songs, "song_id", "left").join(artists, "artist_id", "left")
+    fact = fact_plays_hashed(events, named, keep=["_song_title", "_name"])
+    # Stored, the few columns of the listeners are mostly small enough to be sent to the plays.
+    users = materialise(dim_users_latest(events).select(F.col("user_id").alias("_user"), "first_name", "last_name"), "listeners")
     # The time dimension holds every fact second, so its hour and weekday are
     # those of start_time itself; deriving them in place saves a join.
-    return (
-        fact.join(users, F.col("user_id").cast("long") == F.col("_user"), "left")
-        .join(songs, F.col("song_id") == F.col("_song"), "left")
-        .join(artists, F.col("artist_id") == F.col("_artist"), "left")
-        .select(
-            *FACT_COLUMNS, "first_name", "last_name", "title", "artist_name",
-            F.hour("start_time").alias("hour"), weekday_number("start_time").alias("weekday"),
-        )
+    return fact.join(users, F.col("user_id") == F.col("_user"), "left").select(
+        *FACT_COLUMNS, "first_name", "last_name", F.col("_song_title").alias("title"), F.col("_name").alias("artist_name"),
+        F.hour("start_time").alias("hour"), weekday_number("start_time").alias("weekday"),
     )
 
 
