@@ -76,8 +76,10 @@ def song_companions(heard: DataFrame) -> DataFrame:
     after = F.array(*(F.lead("song_id", i).over(order) for i in range(1, NEAR_PLAYS + 1)))
     near = heard.select("song_id", after.alias("after")).select("song_id", F.explode(F.array_distinct(F.array_compact("after"))).alias("other"))
     near = near.filter(F.col("song_id") != F.col("other"))
-    both = near.unionByName(near.select(F.col("other").alias("song_id"), F.col("song_id").alias("other")))
-    counts = both.groupBy("song_id", "other").agg(F.count(F.lit(1)).alias("together"))
+    # Two songs are counted once, whichever came first, and then listed for each other.
+    pairs = near.groupBy(F.least("song_id", "other").alias("a"), F.greatest("song_id", "other").alias("b")).agg(F.count(F.lit(1)).alias("together"))
+    ways = F.array(*(F.struct(F.col(x).alias("song_id"), F.col(y).alias("other")) for x, y in ("ab", "ba")))
+    counts = pairs.select(F.inline(ways), "together")
     plays = heard.groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
     best = F.row_number().over(Window.partitionBy("song_id").orderBy(F.col("together").desc(), "other"))
     kept = counts.withColumn("place", best).filter(F.col("place") <= COMPANIONS)
@@ -92,18 +94,20 @@ def recommend_songs(heard: DataFrame, count: int = 10) -> DataFrame:
     if there are no more.
     """
     played = materialise(heard.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("times")), "played-songs")
-    near = (
-        played.join(song_companions(heard), "song_id").groupBy("user_id", F.col("other").alias("song_id")).agg(F.sum("share").alias("score"))
-    )
+    near = played.join(song_companions(heard), "song_id").select("user_id", F.col("other").alias("song_id"), "share")
     popular = played.groupBy("song_id").agg(F.sum("times").alias("plays")).withColumn("fewer", -F.col("plays"))
     popular = materialise(assign_ids(popular, ["fewer", "song_id"], name="place").select("song_id", "place"), "popular-songs")
     # Among the first n + count songs, a listener who played n songs has not played at least ``count``.
     places = F.sequence(F.lit(1), F.col("songs") + count)
     fill = (
         played.groupBy("user_id").agg(F.count(F.lit(1)).alias("songs")).select("user_id", F.explode(places).alias("place"))
-        .join(popular, "place").select("user_id", "song_id", (-F.col("place")).cast("double").alias("score"))
+        .join(popular, "place").select("user_id", "song_id", (-F.col("place")).cast("double").alias("below"))
     )
-    new = near.unionByName(fill).groupBy("user_id", "song_id").agg(F.max("score").alias("score")).join(played, ["user_id", "song_id"], "left_anti")
+    # Companions, popular songs and those already played meet in one aggregate, so the many companions are shuffled once.
+    known = played.select("user_id", "song_id", F.lit(True).alias("known"))
+    met = near.unionByName(fill, allowMissingColumns=True).unionByName(known, allowMissingColumns=True).groupBy("user_id", "song_id").agg(
+        F.coalesce(F.sum("share"), F.max("below")).alias("score"), F.max("known").alias("known"))
+    new = met.filter(F.col("known").isNull())
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), "song_id"))
     return new.select("user_id", rank.alias("rank"), "song_id", "score").filter(F.col("rank") <= count)
 
