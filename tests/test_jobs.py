@@ -175,3 +175,8 @@ def test_dimension_reload_replace_is_idempotent_and_append_keeps_rows(spark, inp
     assert _rows(reload_users(spark, events, path)) == once
     appended = reload_users(spark, events, path, append=True).count()
     assert appended == 2 * len(once)
+
+
+def test_appended_copies_are_of_the_same_computed_rows(spark, scratch):
+    rows = jobs.append_fact(spark, spark.range(5).select("id", F.uuid().alias("mark")), scratch + "/fact", 2).collect()
+    assert sorted((r.id, r.copies) for r in rows) == [(i, 2) for i in range(5)]
