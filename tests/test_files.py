@@ -39,6 +39,17 @@ def test_json_tree_reads_nested_json_only(spark, scratch):
     assert [(r["song_id"], r["file_path"]) for r in from_files.collect()] == [("SO1", "song_data/A/B/C/TR1.json")]
 
 
+def test_small_json_files_are_read_whole_and_large_ones_by_line(spark, scratch, monkeypatch):
+    _write(scratch + "/a/small.json", '{"song_id": "S1"}\r\n\n[{"song_id": "S2"}, {"song_id": "S3"}]\n[]\nnot json\n')
+    _write(scratch + "/a/large.json", "".join('{"song_id": "L%d"}\n' % i for i in range(20)))
+    assert "binaryFile" in read_json_tree(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    whole = read_json_tree(spark, scratch).select("song_id", "file_path").collect()
+    monkeypatch.setattr("tunestar.sources.files.SMALL_FILE", 100)
+    mixed = read_json_tree(spark, scratch).select("song_id", "file_path").collect()
+    songs = [(f"L{i}", "a/large.json") for i in range(20)] + [("S1", "a/small.json"), ("S2", "a/small.json"), ("S3", "a/small.json")]
+    assert sorted(map(tuple, whole), key=repr) == sorted(map(tuple, mixed), key=repr) == sorted([*songs, (None, "a/small.json")], key=repr)
+
+
 def test_quoted_csv_round_trip_keeps_text(spark, scratch):
     # Made-up rows with commas, quotes, blanks, line breaks and non-ASCII text.
     tricky = ['a "b", c', "", None, "  padded  ", "line1\nline2", "é€"]
