@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tunestar.plans.catalog import song_first_records
 from tunestar.schemas import COMPACT_SCHEMA, CSV_EVENT_COLUMNS
-from tunestar.sinks.writers import write_csv_quoted
+from tunestar.sinks.writers import write_csv_quoted, write_partitioned
 from tunestar.sources.archives import read_zipped_lines
 from tunestar.sources.files import read_csv_events, read_first_records, read_json_tree
 
@@ -120,3 +120,27 @@ def test_plain_parquet_write_refuses_existing_path(spark, scratch):
     write_parquet(df, out)
     with pytest.raises(AnalysisException):
         write_parquet(df, out)
+
+
+def test_small_partition_files_are_stored_as_spark_stores_them(spark, tmp_path):
+    artists = ["a/b", "50%", "x=y: {[^]}", "", None, " é ", "'q\"", "plain"]
+    rows = [(a, year, f"song {i}", float(i)) for i, a in enumerate(artists) for year in (0, 1999, None)] * 2
+    df = spark.createDataFrame(rows, "artist string, year int, title string, length double")
+    own, plain = tmp_path / "own", tmp_path / "plain"
+    for _ in range(2):  # the second run replaces the first
+        write_partitioned(df, str(own), ["year", "artist"], many_values=True)
+    write_partitioned(df, str(plain), ["year", "artist"])
+
+    def folders(root):
+        return {str(f.parent.relative_to(root)) for f in root.rglob("part-*.parquet")}
+
+    def stored(root):
+        return sorted(map(repr, spark.read.schema(df.schema).parquet(str(root)).select(df.columns).collect()))
+
+    assert folders(own) == folders(plain)
+    assert stored(own) == stored(plain)
+    assert (own / "_SUCCESS").exists()
+    # A checksum file beside each small file would double their number.
+    assert not list(own.glob("year=*/*/.*"))
+    write_partitioned(df, str(own), ["year", "artist"], mode="append", many_values=True)
+    assert len(stored(own)) == 2 * len(rows)
