@@ -180,3 +180,12 @@ def test_dimension_reload_replace_is_idempotent_and_append_keeps_rows(spark, inp
 def test_appended_copies_are_of_the_same_computed_rows(spark, scratch):
     rows = jobs.append_fact(spark, spark.range(5).select("id", F.uuid().alias("mark")), scratch + "/fact", 2).collect()
     assert sorted((r.id, r.copies) for r in rows) == [(i, 2) for i in range(5)]
+
+
+def test_loaded_log_files_are_left_out_without_moving_the_events(spark):
+    events = spark.createDataFrame([(f"log-{i % 3}", i) for i in range(9)] + [(None, 9)], "file_path string, item int")
+    loaded = spark.range(200_000).select(F.concat(F.lit("song-"), F.sha2(F.col("id").cast("string"), 256)).alias("file_path"), F.lit(1).alias("load"))
+    loaded = loaded.unionByName(spark.createDataFrame([("log-1", 1)], "file_path string, load int"))
+    new = jobs.new_log_rows(events, loaded)
+    assert sorted(r["item"] for r in new.collect()) == [0, 2, 3, 5, 6, 8, 9]
+    assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
