@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tunestar.plans.catalog import song_first_records
 from tunestar.schemas import COMPACT_SCHEMA, CSV_EVENT_COLUMNS
-from tunestar.sinks.writers import write_csv_quoted, write_partitioned
+from tunestar.sinks.writers import write_csv_quoted, write_in_place, write_partitioned
 from tunestar.sources.archives import read_zipped_lines
 from tunestar.sources.files import read_csv_events, read_first_records, read_json_tree
 
@@ -144,3 +144,14 @@ def test_small_partition_files_are_stored_as_spark_stores_them(spark, tmp_path):
     assert not list(own.glob("year=*/*/.*"))
     write_partitioned(df, str(own), ["year", "artist"], mode="append", many_values=True)
     assert len(stored(own)) == 2 * len(rows)
+
+
+def test_rows_written_in_place_are_not_moved(spark, tmp_path):
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    df = spark.range(0, 600, 1, 3).withColumn("month", (F.col("id") % 4).cast("int"))
+    for values in (8, 2):  # with fewer than there are months, tasks sort the rest
+        write_in_place(df, str(tmp_path / "months"), ["month"], values=values)
+        stored = spark.read.parquet(str(tmp_path / "months"))
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, df.collect()))
+        assert stored.select("month", F.input_file_name()).distinct().count() == 3 * 4
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
