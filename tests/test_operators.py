@@ -220,3 +220,11 @@ def test_title_matches_are_distinct_over_songs_of_one_moment(spark):
     records = spark.createDataFrame([("A", "S1", "R"), ("B", "S1", "R"), ("B", "S2", "R"), ("B", "S2", "R"), (None, "S3", "R")], "title string, song_id string, artist_id string")
     got = warehouse_fact_rows(events, records)
     assert sorted((r.ts, r.song_id) for r in got.collect()) == [(10, "S1"), (10, "S2"), (20, "S1"), (20, "S2")]
+
+
+@pytest.mark.parametrize("order", [["ts"], []])
+def test_repeated_rows_are_numbered_once(spark, order):
+    df = spark.createDataFrame([(3, "a"), (1, "b"), (3, "a"), (1, None), (1, None), (3, "c")], "ts int, name string")
+    got = assign_ids(df, order, distinct=True).collect()
+    assert sorted(r.id for r in got) == [1, 2, 3, 4] and {(r.ts, r.name) for r in got} == {(3, "a"), (1, "b"), (1, None), (3, "c")}
+    assert not order or [r.ts for r in sorted(got, key=lambda r: r.id)] == [1, 1, 3, 3]

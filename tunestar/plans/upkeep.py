@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunestar.functions import int_text
 from tunestar.operators.joins import resolve_first_match
 from tunestar.operators.loads import read_table, rewrite
-from tunestar.plans.events import one_per_event, plays
+from tunestar.plans.events import plays
 from tunestar.plans.facts import file_date
 from tunestar.plans.jobs import load_relational
 from tunestar.plans.lookups import LOOKUPS, build_lookup
@@ -41,10 +41,10 @@ def backfill_catalog_ids(spark: SparkSession, events: DataFrame, out: str) -> Da
     fact = read_table(spark, f"{out}/songplays")
     names = spark.read.parquet(f"{out}/artists").select("artist_id", "name")
     catalog = spark.read.parquet(f"{out}/songs").join(names, "artist_id", "left")
-    heard = one_per_event(plays(events), ["song", "artist", "length"]).select(
+    heard = plays(events).select(
         F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "song", "artist", "length")
     missing = fact.filter(F.col("song_id").isNull()).select("songplay_id", *PLAY_KEY)
-    found = resolve_first_match(missing.join(heard, PLAY_KEY), catalog).filter(F.col("song_id").isNotNull())
+    found = resolve_first_match(missing.join(heard, PLAY_KEY).distinct(), catalog).filter(F.col("song_id").isNotNull())
     gained = materialise(found.select("songplay_id", "song_id", "artist_id"), "gained-ids")
     if not gained.isEmpty():
         new = gained.select("songplay_id", F.struct("song_id", "artist_id").alias("_new"))
