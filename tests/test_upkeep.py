@@ -13,6 +13,7 @@ from tunestar.plans.jobs import load_relational
 from tunestar.plans.lookups import LOOKUPS, build_lookup
 from tunestar.plans.staging import merge_event_history
 from tunestar.schemas import EVENT_COLUMNS
+from tunestar.session import materialise
 from tunestar.sources import read_named
 
 
@@ -49,7 +50,7 @@ def test_backfill_gives_late_songs_and_changes_nothing_else(spark, tables, scrat
     assert upkeep.backfill_catalog_ids(spark, events, scratch + "/star").count() == 0
 
 
-def test_erasure_equals_tables_built_without_the_listener(spark, tables, scratch):
+def test_erasure_equals_tables_built_without_the_listener(spark, tables, scratch, monkeypatch):
     events, records, rows = (tables[n] for n in ("log_events", "song_records", "event_csv_lines"))
     # Made up: the listener to erase also overwrote a play of someone else.
     shared = rows.filter("page = 'NextSong' AND userId <> '77' AND artist <> '' AND sessionId RLIKE '^[0-9]+$'").limit(1)
@@ -66,7 +67,10 @@ def test_erasure_equals_tables_built_without_the_listener(spark, tables, scratch
     for name in report:
         left, clean = (spark.read.parquet(f"{scratch}/{at}/{'lookups' if name in LOOKUPS else 'star'}/{name}").drop("songplay_id") for at in ("all", "others"))
         assert _rows(left) == _rows(clean), name
+    staged = []
+    monkeypatch.setattr(upkeep, "materialise", lambda df, label: staged.append(label) or materialise(df, label))
     again = upkeep.erase_listener(spark, rows, f"{scratch}/all/star", f"{scratch}/all/lookups", 77).collect()
+    assert "kept" not in staged  # unchanged tables are not copied
     assert all(r.rows_before == r.rows_after == report[r.table_name].rows_after for r in again)
 
 

@@ -60,30 +60,32 @@ def erase_listener(spark: SparkSession, rows: DataFrame, star: str, lookups: str
     ``rows`` are the event rows the lookup tables were built from. Where a play of the listener had taken the place of another
     listener's play with the same key, that one returns. Tables without rows of the listener are not written again.
     """
-    own = int_text("userId") == user_id
+    own, other = int_text("userId") == user_id, ~F.col("user_id").eqNullSafe(user_id)
     counts = []
 
-    def erase(name: str, path: str, kept: DataFrame, write) -> None:
-        before = read_table(spark, path).count()
-        kept = materialise(kept, "kept")
-        # Rows can return for those removed, so equal numbers alone don't tell that nothing changed.
-        changed = not read_table(spark, path).exceptAll(kept).isEmpty()
-        if changed:
-            write(kept, path)
-        counts.append((name, before, kept.count()))
+    def erase(name: str, path: str, kept: DataFrame, write, changed: bool = False) -> None:
+        before, after = read_table(spark, path).count(), kept.count()
+        if changed or after != before:
+            write(materialise(kept, "kept"), path)
+        counts.append((name, before, after))
 
     for name in ("songplays", "users"):
-        table = read_table(spark, f"{star}/{name}")
-        erase(name, f"{star}/{name}", table.filter(~F.col("user_id").eqNullSafe(user_id)), lambda df, path: df.write.mode("overwrite").parquet(path))
+        erase(name, f"{star}/{name}", read_table(spark, f"{star}/{name}").filter(other), lambda df, path: df.write.mode("overwrite").parquet(path))
 
     others = rows.filter(~F.coalesce(own, F.lit(False)))
     for name, (build, partition_key, clustering) in LOOKUPS.items():
         key = list(dict.fromkeys([*partition_key, *clustering]))
         table = read_table(spark, f"{lookups}/{name}")
-        touched = materialise(build(rows.filter(own))[0].select(key).distinct(), "touched")
-        returning = build(others)[0].join(touched, key, "left_semi").select(table.columns)
-        kept = table.join(touched, key, "left_anti").select(table.columns).unionByName(returning)
-        erase(name, f"{lookups}/{name}", kept, lambda df, path, p=partition_key, c=clustering: write_lookup(df, path, p, c))
+        kept, changed = table.filter(other) if "user_id" in key else table, False
+        if "user_id" not in key:  # other listeners can have plays with the same key
+            touched = materialise(build(rows.filter(own))[0].select(key), "touched")
+            near = others.join(touched.select(F.col("session_id").alias("_session"), F.col("item_in_session").alias("_item")), [
+                int_text("sessionId") == F.col("_session"), int_text("itemInSession") == F.col("_item")], "left_semi")
+            returning = materialise(build(near)[0].select(table.columns), "returning")
+            # Rows can return for those removed, so equal numbers alone don't tell that nothing changed.
+            changed = not table.join(touched, key, "left_semi").select(table.columns).exceptAll(returning).isEmpty()
+            kept = table.join(touched, key, "left_anti").select(table.columns).unionByName(returning)
+        erase(name, f"{lookups}/{name}", kept, lambda df, path, p=partition_key, c=clustering: write_lookup(df, path, p, c), changed)
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
 
 
