@@ -62,6 +62,13 @@ def test_recommendations_fill_up_and_skip_what_was_played(spark):
     assert suggestions.recommend_songs(heard.limit(0)).count() == 0
 
 
+def test_companions_are_found_among_song_numbers(spark, monkeypatch):
+    heard = spark.createDataFrame([(1, "b", 1, 0), (1, "a", 1, 1)], "user_id int, song_id string, sessionId long, itemInSession int")
+    types, companions = [], suggestions.song_companions
+    monkeypatch.setattr(suggestions, "song_companions", lambda df: types.append(dict(df.dtypes)["song_id"]) or companions(df))
+    assert dict(suggestions.recommend_songs(heard).dtypes)["song_id"] == "string" and types == ["bigint"]
+
+
 def test_recommendations_beat_random_picks(spark):
     root = sf_dir("sf0.01")
     picks = suggestions.run_listener_song_recommendations(spark, root).collect()

@@ -93,6 +93,10 @@ def recommend_songs(heard: DataFrame, count: int = 10) -> DataFrame:
     the sum of their shares; where they are too few, the most played songs follow, with scores below zero. A listener gets fewer songs only
     if there are no more.
     """
+    # Numbers in order of the song ids stand for them up to the end: they take less room where companions are shuffled.
+    songs = materialise(assign_ids(heard.select("song_id").distinct(), ["song_id"], name="number").select("song_id", "number"), "song-numbers")
+    heard = heard.join(songs, "song_id").drop("song_id").withColumnRenamed("number", "song_id")
+    heard = materialise(heard, "numbered-plays")
     played = materialise(heard.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("times")), "played-songs")
     near = played.join(song_companions(heard), "song_id").select("user_id", F.col("other").alias("song_id"), "share")
     popular = played.groupBy("song_id").agg(F.sum("times").alias("plays")).withColumn("fewer", -F.col("plays"))
@@ -109,7 +113,8 @@ def recommend_songs(heard: DataFrame, count: int = 10) -> DataFrame:
         F.coalesce(F.sum("share"), F.max("below")).alias("score"), F.max("known").alias("known"))
     new = met.filter(F.col("known").isNull())
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), "song_id"))
-    return new.select("user_id", rank.alias("rank"), "song_id", "score").filter(F.col("rank") <= count)
+    best = new.select("user_id", rank.alias("rank"), F.col("song_id").alias("number"), "score").filter(F.col("rank") <= count)
+    return best.join(songs, "number").select("user_id", "rank", "song_id", "score")
 
 
 def listener_song_recommendations(events: DataFrame, records: DataFrame, cutoff: dt.datetime) -> DataFrame:
